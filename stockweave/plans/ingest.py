@@ -390,12 +390,15 @@ _ALL_VALUES = ", ".join(
     (f"CAST(trunc({_value_sql(f, v)}) AS BIGINT) AS {n}" if n == "volume" else f"{_value_sql(f, v)} AS {n}")
     for f in BP.FIELDS for v, n in BP.FRAMES[f].items())
 
-BACKFILL_BARS_SQL = f"""
-WITH good AS (SELECT * FROM bar_payloads WHERE {_GOOD}),
+BACKFILL_BARS_CTE = f"""
+good AS (SELECT * FROM bar_payloads WHERE {_GOOD}),
 k AS (SELECT *, unnest({_keys_sql('price')}) AS k FROM good),
-rows AS (SELECT payload_id, symbol, fetched_at, {_EPOCH_DATE.format(k='k')} AS date, {_ALL_VALUES}
-         FROM k WHERE {_PRESENT})
-SELECT symbol, date, open, high, low, close, volume, rsi, macd, macd_signal, macd_histogram, stochastic_k,
-       stochastic_d, atr, lower_band, middle_band, upper_band, sma, ema
-FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, payload_id DESC) AS _r
-      FROM rows) AS t WHERE _r = 1"""
+decoded_rows AS (SELECT payload_id, symbol, fetched_at, {_EPOCH_DATE.format(k='k')} AS date, {_ALL_VALUES}
+                 FROM k WHERE {_PRESENT}),
+decoded AS (
+  SELECT symbol, date, open, high, low, close, volume, rsi, macd, macd_signal, macd_histogram, stochastic_k,
+         stochastic_d, atr, lower_band, middle_band, upper_band, sma, ema
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, payload_id DESC) AS _r
+        FROM decoded_rows) AS t WHERE _r = 1)"""
+
+BACKFILL_BARS_SQL = "WITH" + BACKFILL_BARS_CTE + "\nSELECT * FROM decoded"
