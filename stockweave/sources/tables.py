@@ -53,3 +53,9 @@ def sentiment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "macro_payloads")
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A file-stream source path for a stored table: a one-entry glob, which matches
+    the table whether it is a single Parquet file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
