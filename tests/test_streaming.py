@@ -12,6 +12,7 @@ from stockweave import schemas
 from stockweave.plans import ingest as G
 from stockweave.plans import market as M
 from stockweave.plans import quality as Q
+from stockweave.plans import streams as S
 from stockweave.streaming import loaders as L
 
 
@@ -77,19 +78,11 @@ def test_stream_macro_equals_backfill(spark, scratch):
 def test_stream_sentiment_equals_batch(spark, scratch):
     d, got = run_in_two_phases(spark, scratch, "sentiment_payloads", schemas.SENTIMENT_PAYLOADS,
                                L.stream_sentiment_payloads, n_files=3)
-    want = run_sql(d, STREAM_SENTIMENT_SQL)
+    want = run_sql(d, S.STREAM_SENTIMENT_SQL)
     assert_same(got, want, key=["ticker", "date"])
 
 
-STREAM_SENTIMENT_SQL = "WITH" + G.FLATTEN_CTE + """
-SELECT ticker, date, news_count, sentiment_score FROM (
-  SELECT *, row_number() OVER (PARTITION BY ticker, date
-                               ORDER BY fetched_at DESC, payload_id DESC, position DESC) AS _r
-  FROM flat_req WHERE in_request AND date IS NOT NULL) AS t WHERE _r = 1"""
-
-
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_stream_plans_run_on_tables(spark, folder):
-    from stockweave.plans import streams as S
     d = data_dir(folder)
     assert S.stream_current_bars(spark, d).count() == M.current_bars(spark, d).count()
