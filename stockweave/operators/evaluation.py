@@ -122,7 +122,7 @@ def youden_thresholds(roc: DataFrame, keys: list[str] | None = None) -> DataFram
 
 def confusion_at_threshold(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Two rows per symbol of ``thresholds`` (actual 1 and -1) with predicted up/down counts."""
-    rows = join_small(scored, thresholds.select("symbol", "threshold"), "symbol", "inner")
+    rows = scored.join(thresholds.select("symbol", "threshold"), "symbol", "inner")
     up = F.col("prob_up") >= F.col("threshold")
     pos = F.col("actual") == 1
     agg = rows.groupBy("symbol", "threshold").agg(
@@ -137,7 +137,7 @@ def confusion_at_threshold(scored: DataFrame, thresholds: DataFrame) -> DataFram
 
 
 def _binned(scored: DataFrame, edges: DataFrame) -> DataFrame:
-    rows = join_small(scored, edges, "symbol", "inner")
+    rows = scored.join(edges, "symbol", "inner")
     bin_ = F.size(F.filter(F.col("edges"), lambda e: e < F.col("prob_up"))).cast("long")
     return rows.groupBy("symbol", bin_.alias("bin")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("prob_up").alias("avg_pred"),
@@ -201,6 +201,6 @@ def rolling_evaluate(scored: DataFrame, folds: DataFrame, threshold=0.475) -> Da
 
 def tuned_threshold_report(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """classification_metrics at each symbol's own threshold."""
-    rows = join_small(scored, thresholds.select("symbol", "threshold"), "symbol", "inner")
+    rows = scored.join(thresholds.select("symbol", "threshold"), "symbol", "inner")
     m = classification_metrics(rows, "threshold", ["symbol", "threshold"])
     return m.select("symbol", "threshold", "rows", "accuracy", "precision", "recall", "f1", "log_loss", "roc_auc")

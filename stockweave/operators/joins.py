@@ -1,4 +1,13 @@
-"""Join helpers with a checked broadcast."""
+"""Join helpers with a checked broadcast.
+
+``join_small`` is for stored dimension tables (macro series, evaluation
+folds, the watchlist): counting at most ``max_rows + 1`` of their rows is a
+cheap scan, and a side within the bound is broadcast explicitly. Small frames
+*derived* inside a job (thresholds, quantile edges, model rows) are joined
+plainly instead: adaptive execution measures their shuffle output at run time
+and converts to a broadcast join only when it is small, keeping the sort-merge
+join otherwise -- counting them up front would recompute their whole lineage.
+"""
 
 from __future__ import annotations
 

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockweave.operators.joins import join_small
 from stockweave.schemas import MODEL_FEATURES
 
 TRAIN_END = "2025-01-30"
@@ -100,9 +99,9 @@ def model_inputs(train: DataFrame, stats: DataFrame, weights: DataFrame,
     packed = stats.groupBy("symbol").agg(
         F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_st"))
     packed = packed.select("symbol", F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"))
-    rows = join_small(train, packed, "symbol", "inner")
-    rows = join_small(rows, weights.select("symbol", "price_direction", F.col("weight").alias("w")),
-                      ["symbol", "price_direction"], "inner")
+    rows = train.join(packed, "symbol", "inner")
+    rows = rows.join(weights.select("symbol", "price_direction", F.col("weight").alias("w")),
+                     ["symbol", "price_direction"], "inner")
     xs = [F.coalesce((F.col(n).cast("double") - F.col("means")[i]) / F.col("scales")[i], F.lit(0.0))
           for i, n in enumerate(names)]
     y = (F.col("price_direction") == 1).cast("double")

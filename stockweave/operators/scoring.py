@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockweave.operators.joins import join_small
 from stockweave.schemas import MODEL_FEATURES
 
 MODEL_SCHEMA = T.StructType([
@@ -68,12 +67,13 @@ def logit(values=None):
 def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add prob_up, predicted_price_direction, predicted_price_direction_probs and predicted_prob.
 
-    Models are one row per symbol and are broadcast after a size check.
-    Rows of symbols without a model are dropped.
+    Models are one row per symbol; adaptive execution broadcasts them when
+    their measured size is small and keeps a shuffle join otherwise. Rows of
+    symbols without a model are dropped.
     """
     present = [c for c in MODEL_FEATURES if c in rows.columns]
-    joined = join_small(rows, models.select("symbol", "features", "means", "scales", "coefficients", "intercept"),
-                        "symbol", "inner")
+    joined = rows.join(models.select("symbol", "features", "means", "scales", "coefficients", "intercept"),
+                       "symbol", "inner")
     z = logit(present)
     scored = joined.withColumn("prob_up", 1.0 / (1.0 + F.exp(-z)))
     up = F.col("prob_up") >= threshold

@@ -18,7 +18,6 @@ from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators import scoring as SC
 from stockweave.operators.features import latest_rows
-from stockweave.operators.joins import join_small
 from stockweave.plans.market import FEATURES_CTE, load_features
 from stockweave.session import work_dir
 from stockweave.sinks.tables import replace_table
@@ -98,7 +97,7 @@ def weekly_vote(scored: DataFrame, symbols: DataFrame, run_date, prediction: str
     """
     last = latest_rows(scored.select("symbol", "date", F.col(prediction).alias("_p")), 7)
     votes = last.groupBy("symbol").agg(F.sum("_p").alias("_s"))
-    out = join_small(symbols.select("symbol").distinct(), votes, "symbol", "left")
+    out = symbols.select("symbol").distinct().join(votes, "symbol", "left")
     start, end = week_after(F.lit(run_date).cast("date"))
     direction = F.when(F.col("_s") > 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")
     return out.select("symbol", direction.alias("predicted_weekly_direction")).select(
