@@ -63,7 +63,7 @@ def ingest_bars(payloads: DataFrame, target: str, run_date: str | None = None, b
     found = found.checkpoint(eager=True)
     if quarantine_target:
         replace_table(BP.quarantine(payloads), quarantine_target)
-    loaded = append_absent(found, target, BAR_KEY, BAR_SCHEMA)
+    loaded = append_absent(found, target, BAR_KEY, BAR_SCHEMA, prune_on="date")
     if report_target:
         replace_table(load_report(found, loaded, "symbol"), report_target)
     return loaded
@@ -119,7 +119,7 @@ def ingest_sentiment(payloads: DataFrame, target: str, run_date: str,
     rows = sentiment_rows(SP.flatten(day)).checkpoint(eager=True)
     if rows.isEmpty():
         return rows.sparkSession.createDataFrame([], SENTIMENT_SCHEMA)
-    loaded = append_absent(rows, target, SENTIMENT_KEY, SENTIMENT_SCHEMA)
+    loaded = append_absent(rows, target, SENTIMENT_KEY, SENTIMENT_SCHEMA, prune_on="date")
     if report_target:
         replace_table(load_report(rows, loaded, "ticker"), report_target)
     return loaded
@@ -168,7 +168,7 @@ def ingest_macro(payloads: DataFrame, target: str, run_date: str) -> DataFrame:
     wide = macro_wide(eligible).checkpoint(eager=True)
     if wide.isEmpty():
         raise NoMacroData(f"no macro series has an observation on or before {run_date}")
-    return append_absent(wide, target, ["date"], schemas.MACRO_INDICATORS)
+    return append_absent(wide, target, ["date"], schemas.MACRO_INDICATORS, prune_on="date")
 
 
 def _seed_macro_table(spark: SparkSession, data_dir: str, target: str) -> None:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -79,17 +80,28 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def append_absent(new_rows: DataFrame, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+def append_absent(new_rows: DataFrame, path: str, keys: list[str], schema: T.StructType,
+                  prune_on: str | None = None) -> DataFrame:
     """Append the rows of ``new_rows`` whose ``keys`` are not yet stored at ``path``.
 
     The table is created first when missing, so the check always has a table
     to compare with. The rows to add are checkpointed (reliably, in the
     session's checkpoint folder) before the write, because they were computed
-    from the table being written. Returns the rows appended.
+    from the table being written. With ``prune_on`` (a key column such as the
+    date), only stored rows inside the batch's range of that column are read
+    for the check; appends keep files clustered by load, so Parquet statistics
+    skip the rest of the table. Returns the rows appended.
     """
     spark = new_rows.sparkSession
     stored = ensure_table(spark, path, schema)
-    fresh = new_rows.join(stored.select(*keys).distinct(), keys, "left_anti").select(*schema.fieldNames())
+    batch = new_rows.select(*schema.fieldNames()).checkpoint(eager=True)
+    existing = stored.select(*keys)
+    if prune_on is not None:
+        lo, hi = batch.agg(F.min(prune_on), F.max(prune_on)).first()
+        if lo is None:
+            return batch
+        existing = existing.filter(F.col(prune_on).between(lo, hi))
+    fresh = batch.join(existing.distinct(), keys, "left_anti")
     fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return fresh
