@@ -4,10 +4,12 @@ The bar log has no key: the same (symbol, date) arrives again unchanged,
 later with a corrected close or volume, and retried inserts repeat whole
 rows. ``current_bars`` keeps one row per (symbol, date).
 
-Plan shape: one hash exchange on (symbol, date). Deduplication of exact
-repeats and the per-key winner both run on that partitioning, so there is
-no second shuffle. Keying on (symbol, date) rather than symbol spreads a hot
-symbol's many re-deliveries over all tasks.
+Plan shape: two pre-aggregated exchanges. Exact repeats are removed by a
+distinct over all columns, partially aggregated on the map side and shuffled
+by all columns, which spreads even a single hot (symbol, date) over many
+tasks. The per-key winner and version count are then partially aggregated
+per task before the exchange on (symbol, date), so each task ships at most one
+partial row per key however many times the key was re-delivered.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def current_bars(log: DataFrame) -> DataFrame:
     ``versions`` counts distinct rows over all columns. The result does not
     depend on row order or partitioning of the log.
     """
-    distinct = log.select(*BAR_COLUMNS).repartition("symbol", "date").dropDuplicates()
+    distinct = log.select(*BAR_COLUMNS).dropDuplicates()
     best = F.max(F.struct(*WINNER_ORDER)).alias("best")
     grouped = distinct.groupBy("symbol", "date").agg(best, F.count(F.lit(1)).alias("versions"))
     return grouped.select("symbol", "date", *[F.col(f"best.{c}").alias(c) for c in BAR_VALUES],

@@ -1,10 +1,10 @@
 """Data-quality profiles of the bar append log and stored sentiment.
 
 The log's hot symbol carries many re-deliveries, so every profile first
-aggregates on (symbol, date) -- which spreads a hot symbol across all tasks
--- and only then rolls the much smaller per-date rows up to the symbol.
-Distinct-row counts come from grouping by all columns on the same
-(symbol, date) partitioning, so no second shuffle of raw rows is needed.
+aggregates at a fine grain -- all columns, then (symbol, date) -- with partial
+aggregation before each shuffle, which spreads a hot symbol (or even a hot
+day) across tasks, and only then rolls the much smaller per-date rows up to
+the symbol.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ _OTHER_VALUES = [c for c in BAR_VALUES if c not in ("close", "volume")]
 def per_date_profile(log: DataFrame) -> DataFrame:
     """Per (symbol, date): rows, distinct rows, versions (distinct rows ignoring
     loaded_at), NULL-close rows, and the earliest and latest rows."""
-    full = (log.select(*BAR_COLUMNS).repartition("symbol", "date")
-            .groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    full = log.select(*BAR_COLUMNS).groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_version = full.groupBy("symbol", "date", *BAR_VALUES).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct_rows"),
         F.min(F.struct("loaded_at", F.col("close").isNull().alias("_cn"), "close")).alias("_first"),
@@ -91,7 +90,7 @@ def trading_day_gaps(log: DataFrame) -> DataFrame:
 
 def load_report(log: DataFrame) -> DataFrame:
     """Per symbol and UTC load day: rows, distinct dates, and dates first stored that day."""
-    per = (log.select("symbol", "date", "loaded_at").repartition("symbol", "date")
+    per = (log.select("symbol", "date", "loaded_at")
            .withColumn("load_date", utc_date("loaded_at"))
            .groupBy("symbol", "date", "load_date").agg(F.count(F.lit(1)).alias("n"),
                                                        F.min("loaded_at").alias("_first")))

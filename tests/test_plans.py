@@ -15,10 +15,13 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_current_bars_has_one_exchange_keyed_by_symbol_and_date(spark):
+def test_current_bars_pre_aggregates_before_each_exchange(spark):
     plan = plan_text(market.load_current_bars(spark, data_dir("sf0.001")))
-    assert plan.count("Exchange") == 1
-    assert "hashpartitioning(symbol" in plan and "date" in plan.split("hashpartitioning(")[1].split(")")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_max" in plan and "partial_count" in plan
+    # The distinct over all columns is partially aggregated on the map side.
+    first_exchange = plan.rsplit("Exchange hashpartitioning", 1)[1]
+    assert "HashAggregate" in first_exchange
 
 
 def test_no_single_partition_and_no_row_at_a_time_udf(spark):
