@@ -29,6 +29,7 @@ ROLLING_THRESHOLD = 0.475
 
 
 def load_standin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in scores for every feature row with an RSI."""
     return SC.standin_scores(load_features(spark, data_dir))
 
 
@@ -37,32 +38,39 @@ def _eval_rows(spark, data_dir, after=EVAL_AFTER, through=EVAL_THROUGH):
 
 
 def standin_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fixed RSI-based probability per feature row, so that every diagnostic is exactly checkable."""
     return load_standin(spark, data_dir)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Hold-out accuracy, precision, recall, F1, log loss and exact ROC AUC per symbol."""
     return E.classification_metrics(_eval_rows(spark, data_dir), threshold)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol ROC points, one per distinct hold-out score."""
     return E.roc_curve(_eval_rows(spark, data_dir))
 
 
 def youden_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-symbol decision threshold maximising Youden's J (ties to the higher threshold)."""
     return E.youden_thresholds(E.roc_curve(_eval_rows(spark, data_dir)))
 
 
 def confusion_at_tuned_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual-by-predicted counts per symbol at its tuned threshold."""
     ev = _eval_rows(spark, data_dir)
     return E.confusion_at_threshold(ev, E.youden_thresholds(E.roc_curve(ev)))
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table by exact probability deciles per symbol."""
     return E.calibration_deciles(_eval_rows(spark, data_dir)).select(
         "symbol", "bin", "rows", "avg_pred", "frac_pos")
 
 
 def approx_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table with deciles from a bounded-memory quantile sketch."""
     return E.approx_calibration_deciles(_eval_rows(spark, data_dir)).select(
         "symbol", "bin", "rows", "avg_pred", "frac_pos")
 
@@ -81,10 +89,12 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, eval_end: str = EVAL_THRO
 
 
 def rolling_fold_evaluation(spark: SparkSession, data_dir: str, threshold: float = ROLLING_THRESHOLD) -> DataFrame:
+    """Metrics of the fixed scorer on each weekly fold window, per fold and symbol."""
     return E.rolling_evaluate(load_standin(spark, data_dir), src.eval_folds(spark, data_dir), threshold)
 
 
 def tuned_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics per symbol at that symbol's own tuned threshold."""
     ev = _eval_rows(spark, data_dir)
     return E.tuned_threshold_report(ev, E.youden_thresholds(E.roc_curve(ev)))
 
@@ -108,20 +118,25 @@ def weekly_vote(scored: DataFrame, symbols: DataFrame, run_date, prediction: str
 
 def weekly_call_from_scores(spark: SparkSession, data_dir: str, run_date: str = "2027-01-01",
                             target: str | None = None) -> DataFrame:
+    """Weekly up-or-down call per watchlist symbol from its last seven scores, written as the
+    published calls table."""
     calls = weekly_vote(load_standin(spark, data_dir), src.watchlist(spark, data_dir), run_date)
     return replace_table(calls, target or work_dir(spark, "weekly_calls"))
 
 
 def split_row_counts(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END,
                      eval_end: str = MD.EVAL_END) -> DataFrame:
+    """Feature rows per symbol in the train / eval / unused parts of the temporal split, by label."""
     return MD.split_row_counts(load_features(spark, data_dir), train_end, eval_end)
 
 
 def class_weights(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END) -> DataFrame:
+    """Balanced class weights per symbol and label from the training rows."""
     return MD.class_weights(MD.training_rows(load_features(spark, data_dir), train_end))
 
 
 def feature_standardisation_stats(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END) -> DataFrame:
+    """Training mean and scale per symbol and model input."""
     stats = MD.standardisation_stats(MD.training_rows(load_features(spark, data_dir), train_end))
     return stats.select("symbol", "feature", "non_null", "mean", "scale")
 
@@ -133,6 +148,8 @@ FIXED_MODEL = dict(features=["rsi", "band_position", "macd_histogram", "trend_3_
 
 
 def score_fixed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows scored with a fixed per-symbol logistic model: class, per-class probabilities
+    and the predicted class's probability."""
     feats = load_features(spark, data_dir)
     models = SC.fixed_models(feats, **FIXED_MODEL)
     scored = SC.apply_models(feats, models)

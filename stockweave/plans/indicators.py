@@ -17,6 +17,7 @@ from stockweave.sinks.tables import replace_table
 
 
 def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars with all four prices, numbered per symbol by date."""
     return price_series(load_current_bars(spark, data_dir))
 
 
@@ -25,15 +26,18 @@ def _slim(spark, data_dir):
 
 
 def sma_50(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50-row simple moving average of close, NULL until the window is full."""
     return I.sma(_slim(spark, data_dir), 50).select("symbol", "date", "sma")
 
 
 def bollinger_20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-row Bollinger bands at two population standard deviations."""
     return I.bollinger(_slim(spark, data_dir), 20, 2.0).select(
         "symbol", "date", "lower_band", "middle_band", "upper_band")
 
 
 def stochastic_5_3_3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow stochastic oscillator (5, 3, 3)."""
     return I.stochastic(_slim(spark, data_dir), 5, 3, 3).select("symbol", "date", "stochastic_k", "stochastic_d")
 
 
@@ -42,18 +46,22 @@ def _recursive(spark, data_dir):
 
 
 def ema_50(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50-row exponential moving average of close, seeded with the first 50-row mean."""
     return _recursive(spark, data_dir).select("symbol", "date", "ema")
 
 
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-row Wilder RSI of close."""
     return _recursive(spark, data_dir).select("symbol", "date", "rsi")
 
 
 def macd_12_26_9(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD line (EMA12 - EMA26), its 9-row signal and the histogram."""
     return _recursive(spark, data_dir).select("symbol", "date", "macd", "macd_signal", "macd_histogram")
 
 
 def atr_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-row Wilder average true range."""
     return _recursive(spark, data_dir).select("symbol", "date", "atr")
 
 
@@ -64,6 +72,7 @@ def indicators_from_bars(spark: SparkSession, data_dir: str, target: str | None
 
 
 def vendor_indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and indicator, how the vendor-supplied values compare with recomputed ones."""
     series = load_series(spark, data_dir)
     return I.vendor_drift(series, I.all_indicators(series))
 

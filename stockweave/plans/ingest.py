@@ -71,31 +71,40 @@ def ingest_bars(payloads: DataFrame, target: str, run_date: str | None = None, b
 
 def ingest_bar_payloads(spark: SparkSession, data_dir: str, run_date: str = "2027-01-01",
                         backfill: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Daily bar load from landed payloads into a bar table under ``out_dir`` (appending only
+    new (symbol, date) pairs); also writes the quarantine and the per-symbol load report. Returns
+    the rows appended."""
     out = out_dir or work_dir(spark, "bar_load")
     return ingest_bars(src.bar_payloads(spark, data_dir), f"{out}/bars", run_date, backfill,
                        f"{out}/bar_quarantine", f"{out}/bar_load_report")
 
 
 def quarantine_bar_payloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Landed bar payloads that cannot be loaded, with the first failing field and the reason,
+    written as the quarantine table."""
     q = BP.quarantine(src.bar_payloads(spark, data_dir))
     return replace_table(q, target or work_dir(spark, "bar_quarantine"))
 
 
 def decode_price_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per payload and trading day of each usable price frame."""
     return BP.decode_price_frames(src.bar_payloads(spark, data_dir))
 
 
 def decode_indicator_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long (frame, field, date, value) rows of every usable indicator frame."""
     return BP.decode_indicator_frames(src.bar_payloads(spark, data_dir))
 
 
 # ------------------------------------------------------------------ sentiment
 
 def classify_sentiment_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status ('data', 'no_data', 'error') and ticker and record counts of each landed response."""
     return SP.classify(src.sentiment_payloads(spark, data_dir))
 
 
 def flatten_sentiment_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every data response as a ticker row, telling absent fields from nulls."""
     return SP.flatten(src.sentiment_payloads(spark, data_dir)).select(
         "payload_id", "ticker", "position", "date", "news_count", "sentiment_score", "in_request")
 
@@ -127,6 +136,8 @@ def ingest_sentiment(payloads: DataFrame, target: str, run_date: str,
 
 def ingest_sentiment_payloads(spark: SparkSession, data_dir: str, run_date: str = "2026-12-31",
                               out_dir: str | None = None) -> DataFrame:
+    """Daily sentiment load for the responses requested up to ``run_date``; appends only new
+    (ticker, date) pairs and records error responses. Returns the rows appended."""
     out = out_dir or work_dir(spark, "sentiment_load")
     return ingest_sentiment(src.sentiment_payloads(spark, data_dir), f"{out}/sentiment", run_date,
                             f"{out}/sentiment_errors", f"{out}/sentiment_load_report")
@@ -135,27 +146,33 @@ def ingest_sentiment_payloads(spark: SparkSession, data_dir: str, run_date: str
 # ---------------------------------------------------------------------- macro
 
 def unnest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per observation of every landed macro response, with parsed date and value."""
     return MP.unnest(src.macro_payloads(spark, data_dir)).select(
         "payload_id", "indicator", "column", "position", "date", "raw_value", "value")
 
 
 def latest_macro_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each macro response's observations at its newest valid date (ties kept)."""
     obs = MP.latest_observations(MP.unnest(src.macro_payloads(spark, data_dir)))
     return obs.select("payload_id", "indicator", "position", "date", "value")
 
 
 def macro_wide(payloads: DataFrame) -> DataFrame:
+    """Newest observations of each series' latest response, widened by date."""
     chosen = MP.latest_payload_per_series(payloads)
     return MP.wide_merge(MP.latest_observations(MP.unnest(chosen)))
 
 
 def macro_wide_merge(spark: SparkSession, data_dir: str, fetch_month: str = "2027-01") -> DataFrame:
+    """The series' newest observations from their latest fetch in ``fetch_month``, widened by date."""
     p = src.macro_payloads(spark, data_dir)
     month = F.date_format(utc_date("fetched_at"), "yyyy-MM")
     return macro_wide(p.filter(month == F.lit(fetch_month)))
 
 
 def macro_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The complete monthly macro history rebuilt from every landed response (latest report wins),
+    written as the macro table."""
     out = MP.backfill(MP.unnest(src.macro_payloads(spark, data_dir)))
     return replace_table(out.select("date", *schemas.MACRO_COLUMNS, "sources"),
                          target or work_dir(spark, "macro_history"))
@@ -402,3 +419,19 @@ decoded AS (
         FROM decoded_rows) AS t WHERE _r = 1)"""
 
 BACKFILL_BARS_SQL = "WITH" + BACKFILL_BARS_CTE + "\nSELECT * FROM decoded"
+
+DAILY_RUN_SQL = "WITH" + BACKFILL_BARS_CTE + "," + QUARANTINE_SQL.strip()[len("WITH"):].split("\nSELECT")[0] + """,
+quarantined AS (SELECT payload_id, fetched_at FROM r WHERE fr IS NOT NULL),""" + FLATTEN_CTE.replace(
+    "FROM sentiment_payloads),", "FROM sentiment_payloads WHERE requested_to = DATE '2026-12-31'),", 1) + """,
+sent_rows AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, payload_id DESC, position DESC)
+             AS _r FROM flat_req WHERE in_request AND date IS NOT NULL) AS t WHERE _r = 1),""" + \
+    MACRO_UNNEST_CTE + _wide_sql("CAST(timezone('UTC', fetched_at) AS DATE) <= DATE '2027-01-01'") + """
+SELECT 'bars' AS source, (SELECT count(*) FROM decoded WHERE date = DATE '2026-12-31') AS rows_loaded,
+       (SELECT count(*) FROM quarantined WHERE CAST(timezone('UTC', fetched_at) AS DATE) = DATE '2027-01-01')
+         AS rejected
+UNION ALL
+SELECT 'sentiment', (SELECT count(*) FROM sent_rows), (SELECT count(*) FROM status WHERE status = 'error')
+UNION ALL
+SELECT 'macro', (SELECT count(*) FROM wide WHERE date NOT IN (SELECT date FROM macro_indicators
+                                                              WHERE date IS NOT NULL)), 0"""

@@ -20,14 +20,17 @@ from stockweave.sources import tables as src
 
 
 def load_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars (latest version per symbol and day) computed from the stored bar log."""
     return B.current_bars(src.bar_history(spark, data_dir))
 
 
 def load_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored news sentiment reduced to one row per symbol and day."""
     return daily_sentiment_by_symbol(src.news_sentiment(spark, data_dir))
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table computed from the stored bar log and news sentiment."""
     return FT.build_features(load_current_bars(spark, data_dir), load_daily_sentiment(spark, data_dir))
 
 
@@ -42,20 +45,26 @@ def current_bars(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean sentiment row per symbol and day: mean of the finite scores of the distinct
+    rows, greatest count, and the number of distinct rows."""
     return load_daily_sentiment(spark, data_dir)
 
 
 def rule_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight rule signals (bands, MACD, RSI, stochastic, crossover, volatility) per current bar."""
     return FT.rule_signals(load_current_bars(spark, data_dir))
 
 
 def build_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The 24-column weekly panel (bars left-joined to raw sentiment and macro on exact dates),
+    written as the panel table."""
     panel = FT.build_panel(load_current_bars(spark, data_dir), src.news_sentiment(spark, data_dir),
                            src.macro_indicators(spark, data_dir))
     return replace_table(panel, target or work_dir(spark, "panel"))
 
 
 def build_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The 34-column feature table, written partitioned by symbol."""
     return replace_table(load_features(spark, data_dir), target or work_dir(spark, "features"),
                          partition_by=["symbol"])
 
@@ -66,24 +75,29 @@ def recent_trend_snapshot(spark: SparkSession, data_dir: str, n: int = 7) -> Dat
 
 
 def forward_direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-row direction per symbol and date, a label that does not leak the same-day move."""
     return FT.forward_direction_labels(load_current_bars(spark, data_dir))
 
 
 def ma_crossover_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day a symbol's EMA crosses its SMA ('golden' upward, 'death' downward)."""
     return FT.ma_crossover_events(load_current_bars(spark, data_dir))
 
 
 def market_breadth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-sectional breadth per date: rising symbols, RSI extremes and band breakouts."""
     return FT.market_breadth_daily(load_features(spark, data_dir))
 
 
 def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and rule signal, how often a firing signal's sign matched the next row's direction."""
     current = load_current_bars(spark, data_dir)
     feats = FT.build_features(current, load_daily_sentiment(spark, data_dir))
     return FT.signal_hit_rates(feats, FT.forward_direction_labels(current))
 
 
 def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the share of trading rows with same-day sentiment and with a usable score."""
     return FT.sentiment_coverage(load_current_bars(spark, data_dir), load_daily_sentiment(spark, data_dir))
 
 

@@ -52,6 +52,7 @@ def _holdout(spark, data_dir, train_end=MD.TRAIN_END, eval_end=MD.EVAL_END):
 
 
 def evaluation_record(scored_eval: DataFrame, evaluation_time=None) -> DataFrame:
+    """Hold-out metrics at 0.5 stamped with model id and evaluation time."""
     m = E.classification_metrics(scored_eval, 0.5)
     ts = F.current_timestamp() if evaluation_time is None else F.lit(evaluation_time).cast("timestamp")
     return m.select(F.concat(F.lit("direction_model_"), F.col("symbol")).alias("model_id"), "symbol",
@@ -60,6 +61,7 @@ def evaluation_record(scored_eval: DataFrame, evaluation_time=None) -> DataFrame
 
 
 def holdout_evaluation_record(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Train the models, score the hold-out split and write the evaluation record table."""
     _, _, ev = _holdout(spark, data_dir)
     return replace_table(evaluation_record(ev), target or work_dir(spark, "evaluation_records"))
 
@@ -71,6 +73,7 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_report_from_scores(ev: DataFrame) -> DataFrame:
+    """Tuned threshold, metrics at it and confusion totals per symbol, from any scored frame."""
     ev = ev.persist()
     thresholds = E.youden_thresholds(E.roc_curve(ev))
     report = E.tuned_threshold_report(ev, thresholds)
@@ -82,6 +85,7 @@ def model_report_from_scores(ev: DataFrame) -> DataFrame:
 
 
 def fitted_rolling_evaluation(spark: SparkSession, data_dir: str, threshold: float = ROLLING_THRESHOLD) -> DataFrame:
+    """Rolling fold evaluation of the trained models, without refitting."""
     feats = load_features(spark, data_dir).persist()
     models = MD.train_models(feats).checkpoint(eager=True)
     return E.rolling_evaluate(_scored(feats, models), src.eval_folds(spark, data_dir), threshold)

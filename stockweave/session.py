@@ -9,13 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on. UTC makes date arithmetic on load times
-#: deterministic; AQE re-plans joins and coalesces shuffles at run time and
-#: splits skewed join partitions (one symbol may hold a large share of rows).
+#: deterministic; AQE re-plans joins and coalesces shuffles at run time toward
+#: the advisory partition size and splits skewed join partitions (one symbol
+#: may hold a large share of rows). On a cluster, set spark.sql.shuffle.partitions
+#: to roughly the shuffled bytes / 128 MB and let AQE coalesce from there.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",

@@ -19,6 +19,7 @@ CASES = [
     ("macro_wide_merge", G.macro_wide_merge, G.MACRO_WIDE_MERGE_SQL, None),
     ("macro_backfill", G.macro_backfill, G.MACRO_BACKFILL_SQL, ["date"]),
     ("ingest_macro_payloads", G.ingest_macro_payloads, G.INGEST_MACRO_SQL, None),
+    ("daily_ingest_run", G.daily_ingest_run, G.DAILY_RUN_SQL, ["source"]),
 ]
 
 
