@@ -55,15 +55,14 @@ def split_row_counts(features: DataFrame, train_end=TRAIN_END, eval_end=EVAL_END
         F.count_if(F.col("price_direction") == -1).cast("long").alias("down"))
 
 
-def class_weights(train: DataFrame) -> DataFrame:
+def class_weights(train: DataFrame, label: str = "price_direction") -> DataFrame:
     """weight = n / (k * rows) per symbol and label, n training rows and k labels present."""
-    per = train.groupBy("symbol", "price_direction").agg(F.count(F.lit(1)).alias("rows"))
+    per = train.groupBy("symbol", label).agg(F.count(F.lit(1)).alias("rows"))
     w = per.withColumns({
         "_n": F.sum("rows").over(_by_symbol()),
         "_k": F.count(F.lit(1)).over(_by_symbol()),
     })
-    return w.select("symbol", "price_direction", "rows",
-                    (F.col("_n") / (F.col("_k") * F.col("rows"))).alias("weight"))
+    return w.select("symbol", label, "rows", (F.col("_n") / (F.col("_k") * F.col("rows"))).alias("weight"))
 
 
 def _by_symbol():
@@ -93,18 +92,17 @@ def standardisation_stats(train: DataFrame, features: list[str] | None = None) -
 
 
 def model_inputs(train: DataFrame, stats: DataFrame, weights: DataFrame,
-                 features: list[str] | None = None) -> DataFrame:
+                 features: list[str] | None = None, label: str = "price_direction") -> DataFrame:
     """Training rows as (symbol, x array<double> standardised with NULL -> 0, y, w)."""
     names = features or MODEL_FEATURES
     packed = stats.groupBy("symbol").agg(
         F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_st"))
     packed = packed.select("symbol", F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"))
     rows = train.join(packed, "symbol", "inner")
-    rows = rows.join(weights.select("symbol", "price_direction", F.col("weight").alias("w")),
-                     ["symbol", "price_direction"], "inner")
+    rows = rows.join(weights.select("symbol", label, F.col("weight").alias("w")), ["symbol", label], "inner")
     xs = [F.coalesce((F.col(n).cast("double") - F.col("means")[i]) / F.col("scales")[i], F.lit(0.0))
           for i, n in enumerate(names)]
-    y = (F.col("price_direction") == 1).cast("double")
+    y = (F.col(label) == 1).cast("double")
     return rows.select("symbol", F.array(*xs).alias("x"), y.alias("y"), "w")
 
 
@@ -170,18 +168,22 @@ def fit_logistic_by_symbol(inputs: DataFrame, lam: float = L2) -> DataFrame:
 
 
 def train_models(features: DataFrame, train_end=TRAIN_END, lam: float = L2,
-                 names: list[str] | None = None) -> DataFrame:
-    """Model table: (symbol, features, means, scales, coefficients, intercept, n_train, n_up, n_down)."""
+                 names: list[str] | None = None, label: str = "price_direction") -> DataFrame:
+    """Model table: (symbol, features, means, scales, coefficients, intercept, n_train, n_up, n_down).
+
+    ``label`` names the +/-1 target column; training rows with a NULL label are left out.
+    """
     names = names or MODEL_FEATURES
-    train = training_rows(features, train_end).select("symbol", "date", "price_direction", *names)
+    train = (training_rows(features, train_end).filter(F.col(label).isNotNull())
+             .select("symbol", "date", label, *names))
     stats = standardisation_stats(train, names)
-    weights = class_weights(train)
-    fits = fit_logistic_by_symbol(model_inputs(train, stats, weights, names), lam)
+    weights = class_weights(train, label)
+    fits = fit_logistic_by_symbol(model_inputs(train, stats, weights, names, label), lam)
     packed = stats.groupBy("symbol").agg(
         F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_st"))
     counts = weights.groupBy("symbol").agg(
-        F.sum(F.when(F.col("price_direction") == 1, F.col("rows")).otherwise(0)).cast("long").alias("n_up"),
-        F.sum(F.when(F.col("price_direction") == -1, F.col("rows")).otherwise(0)).cast("long").alias("n_down"))
+        F.sum(F.when(F.col(label) == 1, F.col("rows")).otherwise(0)).cast("long").alias("n_up"),
+        F.sum(F.when(F.col(label) == -1, F.col("rows")).otherwise(0)).cast("long").alias("n_down"))
     out = fits.join(packed, "symbol").join(counts, "symbol")
     return out.select("symbol", F.array(*[F.lit(n) for n in names]).alias("features"),
                       F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"),

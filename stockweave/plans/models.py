@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators import scoring as SC
-from stockweave.operators.features import build_features, build_panel, latest_rows
+from stockweave.operators.features import build_features, build_panel, forward_direction_labels, latest_rows
 from stockweave.plans.diagnostics import ROLLING_THRESHOLD, weekly_vote
 from stockweave.plans.market import load_current_bars, load_daily_sentiment, load_features
 from stockweave.session import work_dir
@@ -110,3 +110,18 @@ def weekly_forecast(spark: SparkSession, data_dir: str, run_date: str = "2027-01
                           f"{out}/weekly_predictions")
     calls = weekly_vote(last7, src.watchlist(spark, data_dir), run_date, "predicted_price_direction")
     return replace_table(calls, f"{out}/published_calls")
+
+
+def next_day_holdout_metrics(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END,
+                             eval_end: str = MD.EVAL_END) -> DataFrame:
+    """Per-symbol models trained on the *next* row's direction and evaluated on the hold-out
+    window: the same inputs and fit as ``train_direction_models``, but a label the inputs
+    cannot reveal, so the metrics measure forecasting skill."""
+    current = load_current_bars(spark, data_dir)
+    feats = build_features(current, load_daily_sentiment(spark, data_dir))
+    labelled = feats.join(forward_direction_labels(current).select("symbol", "date", "next_direction"),
+                          ["symbol", "date"], "left").persist()
+    models = MD.train_models(labelled, train_end, label="next_direction").checkpoint(eager=True)
+    scored = SC.apply_models(labelled.filter(F.col("next_direction").isNotNull()), models)
+    ev = E.in_window(scored.withColumn("actual", F.col("next_direction")), train_end, eval_end)
+    return E.classification_metrics(ev, 0.5)

@@ -108,3 +108,14 @@ def test_weekly_forecast_one_row_per_watchlist_symbol(spark, folder):
     assert ((out["predicted_weekly_direction"] == 1) == (out["direction_label"] == "up")).all()
     assert (out["start_date"].astype(str) == "2027-01-04").all()
     assert (out["end_date"].astype(str) == "2027-01-08").all()
+
+
+def test_next_day_metrics_ranges_and_rows(spark):
+    d = data_dir("sf0.01")
+    got = P.next_day_holdout_metrics(spark, d).toPandas()
+    splits = D.split_row_counts(spark, d).toPandas()
+    ev = splits[splits["split"] == "eval"].set_index("symbol")["rows"]
+    for _, r in got.iterrows():
+        assert r["rows"] <= ev[r["symbol"]]
+        for c in ["accuracy", "precision", "recall", "roc_auc"]:
+            assert r[c] is None or np.isnan(r[c]) or 0 <= r[c] <= 1
