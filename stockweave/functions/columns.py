@@ -45,6 +45,11 @@ def number_or_null(text: Column | str) -> Column:
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
 
 
+def strict_number(text: Column | str, type_: str = "double") -> Column:
+    """Text cast to a number; under ANSI mode a value that is not a number fails the job."""
+    return col(text).cast(type_)
+
+
 def strict_iso_date(text: Column | str) -> Column:
     """Text parsed as yyyy-MM-dd, else NULL."""
     c = col(text)

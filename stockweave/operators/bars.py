@@ -45,3 +45,12 @@ def price_series(current: DataFrame) -> DataFrame:
         ok = ok.filter(F.col(c).isNotNull())
     w = Window.partitionBy("symbol").orderBy("date")
     return ok.withColumn("rn", F.row_number().over(w))
+
+
+def union_symbols(tables: dict[str, DataFrame]) -> DataFrame:
+    """One long table from per-symbol tables ``{symbol: df}``, each tagged with its symbol."""
+    out = None
+    for symbol, df in tables.items():
+        tagged = df.withColumn("symbol", F.lit(symbol))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

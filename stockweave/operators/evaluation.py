@@ -204,3 +204,11 @@ def tuned_threshold_report(scored: DataFrame, thresholds: DataFrame) -> DataFram
     rows = scored.join(thresholds.select("symbol", "threshold"), "symbol", "inner")
     m = classification_metrics(rows, "threshold", ["symbol", "threshold"])
     return m.select("symbol", "threshold", "rows", "accuracy", "precision", "recall", "f1", "log_loss", "roc_auc")
+
+
+def concat_metrics(frames: list[DataFrame]) -> DataFrame:
+    """Stack metric rows by column name (across folds, symbols or models)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

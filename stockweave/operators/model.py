@@ -39,6 +39,14 @@ def split_label(train_end=TRAIN_END, eval_end=EVAL_END):
             .when(d <= F.lit(eval_end).cast("date"), F.lit("eval")).otherwise(F.lit("unused")))
 
 
+def with_training_flag(features: DataFrame, train_end=TRAIN_END, eval_end=EVAL_END) -> DataFrame:
+    """``is_training_data``: TRUE up to train_end, FALSE up to eval_end, NULL after."""
+    d = F.col("date")
+    flag = (F.when(d <= F.lit(train_end).cast("date"), F.lit(True))
+            .when(d <= F.lit(eval_end).cast("date"), F.lit(False)))
+    return features.withColumn("is_training_data", flag)
+
+
 def temporal_split(features: DataFrame, train_end=TRAIN_END, eval_end=EVAL_END) -> DataFrame:
     return features.withColumn("split", split_label(train_end, eval_end))
 
@@ -188,3 +196,18 @@ def train_models(features: DataFrame, train_end=TRAIN_END, lam: float = L2,
     return out.select("symbol", F.array(*[F.lit(n) for n in names]).alias("features"),
                       F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"),
                       "coefficients", "intercept", "n_train", "n_up", "n_down")
+
+
+def save_models(models: DataFrame, path: str) -> DataFrame:
+    """Store the model table partitioned by symbol, replacing only the symbols given."""
+    from stockweave.sinks.tables import read_back, replace_partitions
+    replace_partitions(models, path, ["symbol"])
+    return read_back(models.sparkSession, path, models.schema)
+
+
+def load_models(spark, path: str, symbols: list[str] | None = None) -> DataFrame:
+    """Stored models, optionally only some symbols (partition-pruned)."""
+    models = spark.read.parquet(path)
+    if symbols is not None:
+        models = models.filter(F.col("symbol").isin(list(symbols)))
+    return models

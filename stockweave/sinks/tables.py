@@ -75,6 +75,11 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).parquet(path))
 
 
+def append(df: DataFrame, path: str) -> None:
+    """Append rows with no duplicate check (use ``append_absent`` for rerun-safe loads)."""
+    df.write.mode("append").parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with the columns in the order of ``schema``."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
