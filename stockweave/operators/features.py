@@ -131,10 +131,11 @@ def _count(cond):
     return F.count_if(cond).cast("long")
 
 
-def market_breadth_daily(features: DataFrame) -> DataFrame:
-    """Cross-sectional counts per date. Partial aggregation runs before the shuffle on date."""
+def market_breadth_daily(features: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Cross-sectional counts per date (and any extra keys, e.g. sector). Partial
+    aggregation runs before the shuffle on the grouping keys."""
     c = F.col
-    agg = features.groupBy("date").agg(
+    agg = features.groupBy("date", *(by or [])).agg(
         F.count(F.lit(1)).alias("symbols"),
         _count(c("price_direction") == 1).alias("up"),
         _count(c("rsi_signal") == 1).alias("rsi_overbought"),

@@ -89,6 +89,17 @@ def market_breadth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.market_breadth_daily(load_features(spark, data_dir))
 
 
+def sector_breadth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily breadth split by watchlist sector: rising symbols, RSI extremes and band breakouts
+    per (date, sector). The watchlist is broadcast after a size check."""
+    from stockweave.operators.joins import join_small
+    feats = load_features(spark, data_dir)
+    sectors = src.watchlist(spark, data_dir).select("symbol", "sector")
+    out = FT.market_breadth_daily(join_small(feats, sectors, "symbol", "left"), by=["sector"])
+    return out.select("date", "sector", "symbols", "up", "rsi_overbought", "rsi_oversold", "above_band",
+                      "below_band", "advance_ratio")
+
+
 def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and rule signal, how often a firing signal's sign matched the next row's direction."""
     current = load_current_bars(spark, data_dir)
@@ -239,3 +250,12 @@ SELECT c.symbol, count(*) AS trading_rows, count(s.symbol) AS with_sentiment,
        (SELECT min(d.date) FROM daily_sentiment AS d WHERE d.symbol = c.symbol) AS first_sentiment_date
 FROM current_bars AS c LEFT JOIN daily_sentiment AS s USING (symbol, date)
 GROUP BY c.symbol"""
+
+SECTOR_BREADTH_SQL = "WITH" + FEATURES_CTE + """
+SELECT f.date, w.sector, count(*) AS symbols, count(*) FILTER (WHERE price_direction = 1) AS up,
+       count(*) FILTER (WHERE rsi_signal = 1) AS rsi_overbought,
+       count(*) FILTER (WHERE rsi_signal = -1) AS rsi_oversold,
+       count(*) FILTER (WHERE band_signal = 1) AS above_band,
+       count(*) FILTER (WHERE band_signal = -1) AS below_band,
+       count(*) FILTER (WHERE price_direction = 1) / count(*) AS advance_ratio
+FROM features AS f LEFT JOIN watchlist AS w USING (symbol) GROUP BY f.date, w.sector"""

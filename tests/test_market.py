@@ -18,6 +18,7 @@ CASES = [
     ("market_breadth_daily", M.market_breadth_daily, M.MARKET_BREADTH_SQL, ["date"]),
     ("signal_hit_rates", M.signal_hit_rates, M.SIGNAL_HIT_RATES_SQL, ["symbol", "signal"]),
     ("sentiment_coverage", M.sentiment_coverage, M.SENTIMENT_COVERAGE_SQL, ["symbol"]),
+    ("sector_breadth_daily", M.sector_breadth_daily, M.SECTOR_BREADTH_SQL, ["date", "sector"]),
 ]
 
 
