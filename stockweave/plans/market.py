@@ -100,6 +100,14 @@ def sector_breadth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                       "below_band", "advance_ratio")
 
 
+def macro_asof_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current bar with, per macro series, the latest stored value dated on or before the
+    bar's date and that value's date (values carried forward, unlike ``build_panel``)."""
+    from stockweave.operators.macro import macro_asof
+    bars = load_current_bars(spark, data_dir).select("symbol", "date", "close")
+    return macro_asof(bars, src.macro_indicators(spark, data_dir))
+
+
 def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and rule signal, how often a firing signal's sign matched the next row's direction."""
     current = load_current_bars(spark, data_dir)
@@ -259,3 +267,17 @@ SELECT f.date, w.sector, count(*) AS symbols, count(*) FILTER (WHERE price_direc
        count(*) FILTER (WHERE band_signal = -1) AS below_band,
        count(*) FILTER (WHERE price_direction = 1) / count(*) AS advance_ratio
 FROM features AS f LEFT JOIN watchlist AS w USING (symbol) GROUP BY f.date, w.sector"""
+
+_ASOF_PARTS = []
+for _c in ["consumer_price_index", "unemployment_rate", "federal_funds_rate"]:
+    _ASOF_PARTS.append(f"""
+{_c}_obs AS (SELECT date AS {_c}_date, max({_c}) AS {_c} FROM macro_indicators
+             WHERE {_c} IS NOT NULL AND date IS NOT NULL GROUP BY date)""")
+
+MACRO_ASOF_SQL = "WITH" + CURRENT_BARS_CTE + "," + ",".join(_ASOF_PARTS) + """
+SELECT b.symbol, b.date, b.close, c.consumer_price_index, c.consumer_price_index_date,
+       u.unemployment_rate, u.unemployment_rate_date, r.federal_funds_rate, r.federal_funds_rate_date
+FROM current_bars AS b
+ASOF LEFT JOIN consumer_price_index_obs AS c ON b.date >= c.consumer_price_index_date
+ASOF LEFT JOIN unemployment_rate_obs AS u ON b.date >= u.unemployment_rate_date
+ASOF LEFT JOIN federal_funds_rate_obs AS r ON b.date >= r.federal_funds_rate_date"""

@@ -196,3 +196,21 @@ def test_auc_ties_count_half(spark):
     s = spark.createDataFrame([("A", 1, 0.5), ("A", -1, 0.5), ("A", 1, 0.9), ("A", -1, 0.1)],
                               "symbol string, actual long, prob_up double")
     assert E.roc_auc(s, ["symbol"]).collect()[0]["roc_auc"] == pytest.approx((1 + 1 + 0.5 + 1) / 4)
+
+
+def test_macro_asof_carries_forward(spark):
+    from stockweave.operators.macro import macro_asof
+    macro = spark.createDataFrame([
+        (dt.date(2025, 1, 1), 100.0, None, 1.0),
+        (dt.date(2025, 1, 15), 101.0, None, None),
+        (dt.date(2025, 3, 1), 103.0, 4.0, None),
+        (dt.date(2025, 3, 1), None, 4.1, None),
+    ], schemas.MACRO_INDICATORS)
+    bars = spark.createDataFrame([("A", dt.date(2024, 12, 31)), ("A", dt.date(2025, 1, 10)),
+                                  ("A", dt.date(2025, 2, 3)), ("A", dt.date(2025, 3, 3)),
+                                  ("A", dt.date(2025, 6, 2))], "symbol string, date date")
+    got = {r["date"].isoformat(): (r["consumer_price_index"], r["unemployment_rate"], r["federal_funds_rate"])
+           for r in macro_asof(bars, macro).collect()}
+    assert got == {"2024-12-31": (None, None, None), "2025-01-10": (100.0, None, 1.0),
+                   "2025-02-03": (101.0, None, 1.0), "2025-03-03": (103.0, 4.1, 1.0),
+                   "2025-06-02": (103.0, 4.1, 1.0)}

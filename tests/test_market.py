@@ -19,6 +19,7 @@ CASES = [
     ("signal_hit_rates", M.signal_hit_rates, M.SIGNAL_HIT_RATES_SQL, ["symbol", "signal"]),
     ("sentiment_coverage", M.sentiment_coverage, M.SENTIMENT_COVERAGE_SQL, ["symbol"]),
     ("sector_breadth_daily", M.sector_breadth_daily, M.SECTOR_BREADTH_SQL, ["date", "sector"]),
+    ("macro_asof_panel", M.macro_asof_panel, M.MACRO_ASOF_SQL, ["symbol", "date"]),
 ]
 
 
