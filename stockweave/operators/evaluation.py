@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.operators.joins import join_small
+from stockweave.operators.joins import expand_days, join_small
 
 LOG_LOSS_EPS = 1e-15
 
@@ -41,31 +41,26 @@ def score_counts(scored: DataFrame, keys: list[str]) -> DataFrame:
         F.count_if(F.col("actual") != 1).cast("long").alias("neg"))
 
 
-def roc_auc(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact AUC per key (NULL when a class is absent), with positives and negatives."""
-    counts = score_counts(scored, keys)
+def _rank_sums(counts: DataFrame, keys: list[str], sums: tuple[str, ...] = ()) -> DataFrame:
+    """Per key: the AUC numerator ``_wins``, positives, negatives and the totals of
+    the ``sums`` columns, from per-score counts (keys, prob_up, pos, neg, ...)."""
     w = Window.partitionBy(*keys).orderBy("prob_up").rowsBetween(Window.unboundedPreceding, -1)
     below = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    agg = below.groupBy(*keys).agg(
+    return below.groupBy(*keys).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_wins"),
-        F.sum("pos").cast("long").alias("positives"), F.sum("neg").cast("long").alias("negatives"))
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_wins") / (F.col("positives") * F.col("negatives")))
-    return agg.select(*keys, "positives", "negatives", auc.alias("roc_auc"))
+        F.sum("pos").cast("long").alias("positives"), F.sum("neg").cast("long").alias("negatives"),
+        *[F.sum(c).alias(c) for c in sums])
 
 
-def confusion_counts(scored: DataFrame, keys: list[str], threshold=0.5) -> DataFrame:
-    up = F.col("prob_up") >= _thr(threshold)
-    pos = F.col("actual") == 1
-    p_actual = F.when(pos, F.col("prob_up")).otherwise(1 - F.col("prob_up"))
-    clipped = F.least(F.greatest(p_actual, F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS))
-    return scored.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(up & pos).cast("long").alias("tp"),
-        F.count_if(up & ~pos).cast("long").alias("fp"),
-        F.count_if(~up & pos).cast("long").alias("fn"),
-        F.count_if(~up & ~pos).cast("long").alias("tn"),
-        F.avg(-F.log(clipped)).alias("log_loss"))
+def _auc() -> Column:
+    return F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                  F.col("_wins") / (F.col("positives") * F.col("negatives")))
+
+
+def roc_auc(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact AUC per key (NULL when a class is absent), with positives and negatives."""
+    agg = _rank_sums(score_counts(scored, keys), keys)
+    return agg.select(*keys, "positives", "negatives", _auc().alias("roc_auc"))
 
 
 def classification_metrics(scored: DataFrame, threshold=0.5, keys: list[str] | None = None) -> DataFrame:
@@ -76,17 +71,29 @@ def classification_metrics(scored: DataFrame, threshold=0.5, keys: list[str] | N
     positives, and f1 unless both are positive.
     """
     keys = keys or ["symbol"]
-    conf = confusion_counts(scored, keys, threshold)
+    up = F.col("prob_up") >= _thr(threshold)
+    pos = F.col("actual") == 1
+    p_actual = F.when(pos, F.col("prob_up")).otherwise(1 - F.col("prob_up"))
+    loss = -F.log(F.least(F.greatest(p_actual, F.lit(LOG_LOSS_EPS)), F.lit(1 - LOG_LOSS_EPS)))
+    # One partially aggregated pass: confusion counts and log-loss sums per distinct
+    # score, which also feed the rank sums of the AUC.
+    counts = scored.groupBy(*keys, "prob_up").agg(
+        F.count_if(pos).cast("long").alias("pos"), F.count_if(F.col("actual") != 1).cast("long").alias("neg"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(up & pos).cast("long").alias("tp"), F.count_if(up & ~pos).cast("long").alias("fp"),
+        F.count_if(~up & pos).cast("long").alias("fn"), F.count_if(~up & ~pos).cast("long").alias("tn"),
+        F.sum(loss).alias("_loss"), F.count(loss).alias("_scored"))
+    conf = _rank_sums(counts, keys, ("rows", "tp", "fp", "fn", "tn", "_loss", "_scored"))
     c = F.col
     precision = F.when(c("tp") + c("fp") > 0, c("tp") / (c("tp") + c("fp")))
     recall = F.when(c("tp") + c("fn") > 0, c("tp") / (c("tp") + c("fn")))
+    log_loss = F.when(c("_scored") > 0, c("_loss") / c("_scored"))
     m = conf.select(*keys, "rows", ((c("tp") + c("tn")) / c("rows")).alias("accuracy"),
-                    precision.alias("precision"), recall.alias("recall"), "log_loss")
+                    precision.alias("precision"), recall.alias("recall"), log_loss.alias("log_loss"),
+                    _auc().alias("roc_auc"))
     m = m.withColumn("f1", F.when((c("precision") > 0) & (c("recall") > 0),
                                   2 * c("precision") * c("recall") / (c("precision") + c("recall"))))
-    auc = roc_auc(scored, keys).select(*keys, "roc_auc")
-    return m.join(auc, keys, "left").select(*keys, "rows", "accuracy", "precision", "recall", "f1",
-                                            "log_loss", "roc_auc")
+    return m.select(*keys, "rows", "accuracy", "precision", "recall", "f1", "log_loss", "roc_auc")
 
 
 def roc_curve(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -188,12 +195,13 @@ def approx_roc_auc(scored: DataFrame, bins: int = 1 << 20) -> DataFrame:
 def rolling_evaluate(scored: DataFrame, folds: DataFrame, threshold=0.475) -> DataFrame:
     """Evaluate fixed scores on each fold window train_end < date <= test_end, per fold and symbol.
 
-    The fold table is small and is broadcast after a size check; a row counts
-    in every fold it falls in.
+    Each fold is expanded to the days of its window and joined to the scores on
+    the day, so the join is a hash join whatever the number of folds; the
+    expanded table is broadcast when its size check passes. A row counts in
+    every fold it falls in.
     """
-    f = folds.select("fold_id", "train_end", "test_start", "test_end")
-    cond = (scored["date"] > f["train_end"]) & (scored["date"] <= f["test_end"])
-    rows = join_small(scored, f, cond, "inner")
+    f = expand_days(folds.select("fold_id", "train_end", "test_start", "test_end"), "train_end", "test_end", "date")
+    rows = join_small(scored, f, "date", "inner")
     keys = ["fold_id", "train_end", "test_start", "test_end", "symbol"]
     m = classification_metrics(rows, threshold, keys)
     return m.select(*keys, "rows", "accuracy", "precision", "recall", "roc_auc")

@@ -30,3 +30,18 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     if fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def expand_days(ranges: DataFrame, start_exclusive: str, end_inclusive: str, day: str = "day") -> DataFrame:
+    """One row per calendar day d of each range, start_exclusive < d <= end_inclusive.
+
+    Turns a date-range join into an equi-join on the day: a hash join (broadcast
+    or shuffled on the day) instead of a nested loop that compares every row with
+    every range. A range yields as many rows as it has days, so the expansion is
+    bounded by the calendar, not by the data. Empty, reversed or NULL ranges
+    yield no days, as they match no row in the range condition.
+    """
+    lo = F.date_add(F.col(start_exclusive), 1)
+    hi = F.col(end_inclusive)
+    days = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))
+    return ranges.select("*", F.explode(days).alias(day))

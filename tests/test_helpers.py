@@ -75,3 +75,21 @@ def test_grouped_fit_agrees_with_mllib(spark):
     ours = MD.fit_logistic_by_symbol(inputs.filter(F.col("symbol") == symbol)).collect()[0]
     assert np.allclose(ours["coefficients"], m.coefficients.toArray(), rtol=1e-3, atol=1e-4)
     assert ours["intercept"] == pytest.approx(m.intercept, rel=1e-3, abs=1e-4)
+
+
+def test_expand_days_matches_range_condition(spark):
+    from stockweave.operators.joins import expand_days
+    d = dt.date
+    folds = spark.createDataFrame(
+        [(1, d(2025, 1, 31), d(2025, 2, 7)), (2, d(2025, 2, 5), d(2025, 2, 6)),   # overlapping folds
+         (3, d(2025, 2, 10), d(2025, 2, 10)), (4, d(2025, 2, 12), d(2025, 2, 9)),  # empty and reversed
+         (5, None, d(2025, 2, 9)), (6, d(2025, 2, 28), d(2025, 3, 2)),             # NULL start; across a month end
+         (6, d(2025, 2, 28), d(2025, 3, 2))],                                      # repeated fold row
+        "fold_id int, train_end date, test_end date")
+    rows = spark.createDataFrame([(d(2025, 1, 1) + dt.timedelta(days=i), i) for i in range(70)] + [(None, 99)],
+                                 "date date, v int")
+    by_day = rows.join(expand_days(folds, "train_end", "test_end", "date"), "date").select("fold_id", "v")
+    cond = (rows["date"] > folds["train_end"]) & (rows["date"] <= folds["test_end"])
+    brute = rows.join(folds, cond).select("fold_id", "v")
+    assert sorted(map(tuple, by_day.collect())) == sorted(map(tuple, brute.collect()))
+    assert by_day.count() == 7 + 1 + 0 + 0 + 0 + 2 * 2
