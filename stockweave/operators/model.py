@@ -52,6 +52,9 @@ def temporal_split(features: DataFrame, train_end=TRAIN_END, eval_end=EVAL_END)
 
 
 def training_rows(features: DataFrame, train_end=TRAIN_END) -> DataFrame:
+    """Rows dated on or before ``train_end``; all rows when it is None."""
+    if train_end is None:
+        return features
     return features.filter(F.col("date") <= F.lit(train_end).cast("date"))
 
 
@@ -63,23 +66,24 @@ def split_row_counts(features: DataFrame, train_end=TRAIN_END, eval_end=EVAL_END
         F.count_if(F.col("price_direction") == -1).cast("long").alias("down"))
 
 
-def class_weights(train: DataFrame, label: str = "price_direction") -> DataFrame:
-    """weight = n / (k * rows) per symbol and label, n training rows and k labels present."""
-    per = train.groupBy("symbol", label).agg(F.count(F.lit(1)).alias("rows"))
+def class_weights(train: DataFrame, label: str = "price_direction", keys=("symbol",)) -> DataFrame:
+    """weight = n / (k * rows) per model key and label, n training rows and k labels present."""
+    keys = list(keys)
+    per = train.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("rows"))
     w = per.withColumns({
-        "_n": F.sum("rows").over(_by_symbol()),
-        "_k": F.count(F.lit(1)).over(_by_symbol()),
+        "_n": F.sum("rows").over(_by_key(keys)),
+        "_k": F.count(F.lit(1)).over(_by_key(keys)),
     })
-    return w.select("symbol", label, "rows", (F.col("_n") / (F.col("_k") * F.col("rows"))).alias("weight"))
+    return w.select(*keys, label, "rows", (F.col("_n") / (F.col("_k") * F.col("rows"))).alias("weight"))
 
 
-def _by_symbol():
+def _by_key(keys):
     from pyspark.sql import Window
-    return Window.partitionBy("symbol")
+    return Window.partitionBy(*keys)
 
 
-def standardisation_stats(train: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """(symbol, feature, non_null, mean, scale) over training rows.
+def standardisation_stats(train: DataFrame, features: list[str] | None = None, keys=("symbol",)) -> DataFrame:
+    """(symbol, feature, non_null, mean, scale) over training rows, per model key.
 
     One wide grouped aggregate (partial aggregation before the shuffle), then
     the small per-symbol result is unpivoted; the training rows themselves are
@@ -90,28 +94,31 @@ def standardisation_stats(train: DataFrame, features: list[str] | None = None) -
     for i, n in enumerate(names):
         x = F.col(n).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
-    wide = train.groupBy("symbol").agg(*aggs)
-    long = wide.select("symbol", F.explode(F.array(*[
+    keys = list(keys)
+    wide = train.groupBy(*keys).agg(*aggs)
+    long = wide.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(n).alias("feature"), F.lit(i).alias("pos"), F.col(f"n{i}").alias("non_null"),
                  F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("sd")) for i, n in enumerate(names)])).alias("f"))
     sd = F.col("f.sd")
     scale = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
-    return long.select("symbol", "f.feature", "f.pos", "f.non_null", "f.mean", scale.alias("scale"))
+    return long.select(*keys, "f.feature", "f.pos", "f.non_null", "f.mean", scale.alias("scale"))
 
 
 def model_inputs(train: DataFrame, stats: DataFrame, weights: DataFrame,
-                 features: list[str] | None = None, label: str = "price_direction") -> DataFrame:
-    """Training rows as (symbol, x array<double> standardised with NULL -> 0, y, w)."""
+                 features: list[str] | None = None, label: str = "price_direction",
+                 keys=("symbol",)) -> DataFrame:
+    """Training rows as (keys..., x array<double> standardised with NULL -> 0, y, w)."""
     names = features or MODEL_FEATURES
-    packed = stats.groupBy("symbol").agg(
+    keys = list(keys)
+    packed = stats.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_st"))
-    packed = packed.select("symbol", F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"))
-    rows = train.join(packed, "symbol", "inner")
-    rows = rows.join(weights.select("symbol", label, F.col("weight").alias("w")), ["symbol", label], "inner")
+    packed = packed.select(*keys, F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"))
+    rows = train.join(packed, keys, "inner")
+    rows = rows.join(weights.select(*keys, label, F.col("weight").alias("w")), [*keys, label], "inner")
     xs = [F.coalesce((F.col(n).cast("double") - F.col("means")[i]) / F.col("scales")[i], F.lit(0.0))
           for i, n in enumerate(names)]
     y = (F.col(label) == 1).cast("double")
-    return rows.select("symbol", F.array(*xs).alias("x"), y.alias("y"), "w")
+    return rows.select(*keys, F.array(*xs).alias("x"), y.alias("y"), "w")
 
 
 def newton_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, lam: float = L2,
@@ -153,47 +160,54 @@ def newton_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, lam: float = L2,
     return float(theta[0]), theta[1:]
 
 
-FIT_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("intercept", T.DoubleType()),
-    T.StructField("coefficients", T.ArrayType(T.DoubleType())), T.StructField("n_train", T.LongType()),
-])
+FIT_FIELDS = [
+    T.StructField("intercept", T.DoubleType()), T.StructField("coefficients", T.ArrayType(T.DoubleType())),
+    T.StructField("n_train", T.LongType()),
+]
 
 
-def _fit_group(lam: float):
+def _fit_group(lam: float, keys: list[str]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         x = np.array(pdf["x"].tolist(), dtype=float) if len(pdf) else np.zeros((0, 0))
         y = pdf["y"].to_numpy(dtype=float)
         w = pdf["w"].to_numpy(dtype=float)
         b, beta = newton_fit(x, y, w, lam)
-        return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "intercept": [b],
-                             "coefficients": [beta.tolist()], "n_train": [len(pdf)]})
+        out = {k: [pdf[k].iloc[0]] for k in keys}
+        out.update({"intercept": [b], "coefficients": [beta.tolist()], "n_train": [len(pdf)]})
+        return pd.DataFrame(out)
     return fit
 
 
-def fit_logistic_by_symbol(inputs: DataFrame, lam: float = L2) -> DataFrame:
-    """One (symbol, intercept, coefficients, n_train) row per symbol of ``inputs``."""
-    return inputs.groupBy("symbol").applyInPandas(_fit_group(lam), FIT_SCHEMA)
+def fit_logistic_by_symbol(inputs: DataFrame, lam: float = L2, keys=("symbol",)) -> DataFrame:
+    """One (keys..., intercept, coefficients, n_train) row per model key of ``inputs``."""
+    keys = list(keys)
+    schema = T.StructType([inputs.schema[k] for k in keys] + FIT_FIELDS)
+    return inputs.groupBy(*keys).applyInPandas(_fit_group(lam, keys), schema)
 
 
 def train_models(features: DataFrame, train_end=TRAIN_END, lam: float = L2,
-                 names: list[str] | None = None, label: str = "price_direction") -> DataFrame:
-    """Model table: (symbol, features, means, scales, coefficients, intercept, n_train, n_up, n_down).
+                 names: list[str] | None = None, label: str = "price_direction",
+                 keys=("symbol",)) -> DataFrame:
+    """Model table: (keys..., features, means, scales, coefficients, intercept, n_train, n_up, n_down).
 
     ``label`` names the +/-1 target column; training rows with a NULL label are left out.
+    ``keys`` names the model key (one model per symbol by default); with
+    ``train_end=None`` every given row is a training row.
     """
     names = names or MODEL_FEATURES
+    keys = list(keys)
     train = (training_rows(features, train_end).filter(F.col(label).isNotNull())
-             .select("symbol", "date", label, *names))
-    stats = standardisation_stats(train, names)
-    weights = class_weights(train, label)
-    fits = fit_logistic_by_symbol(model_inputs(train, stats, weights, names, label), lam)
-    packed = stats.groupBy("symbol").agg(
+             .select(*keys, "date", label, *names))
+    stats = standardisation_stats(train, names, keys)
+    weights = class_weights(train, label, keys)
+    fits = fit_logistic_by_symbol(model_inputs(train, stats, weights, names, label, keys), lam, keys)
+    packed = stats.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_st"))
-    counts = weights.groupBy("symbol").agg(
+    counts = weights.groupBy(*keys).agg(
         F.sum(F.when(F.col(label) == 1, F.col("rows")).otherwise(0)).cast("long").alias("n_up"),
         F.sum(F.when(F.col(label) == -1, F.col("rows")).otherwise(0)).cast("long").alias("n_down"))
-    out = fits.join(packed, "symbol").join(counts, "symbol")
-    return out.select("symbol", F.array(*[F.lit(n) for n in names]).alias("features"),
+    out = fits.join(packed, keys).join(counts, keys)
+    return out.select(*keys, F.array(*[F.lit(n) for n in names]).alias("features"),
                       F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"),
                       "coefficients", "intercept", "n_train", "n_up", "n_down")
 

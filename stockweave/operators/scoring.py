@@ -64,16 +64,17 @@ def logit(values=None):
     return F.col("intercept") + F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + term(i))
 
 
-def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5) -> DataFrame:
+def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5, keys=("symbol",)) -> DataFrame:
     """Add prob_up, predicted_price_direction, predicted_price_direction_probs and predicted_prob.
 
-    Models are one row per symbol; adaptive execution broadcasts them when
-    their measured size is small and keeps a shuffle join otherwise. Rows of
-    symbols without a model are dropped.
+    Models are one row per model key (the symbol by default); adaptive
+    execution broadcasts them when their measured size is small and keeps a
+    shuffle join otherwise. Rows without a model are dropped.
     """
+    keys = list(keys)
     present = [c for c in MODEL_FEATURES if c in rows.columns]
-    joined = rows.join(models.select("symbol", "features", "means", "scales", "coefficients", "intercept"),
-                       "symbol", "inner")
+    joined = rows.join(models.select(*keys, "features", "means", "scales", "coefficients", "intercept"),
+                       keys, "inner")
     z = logit(present)
     scored = joined.withColumn("prob_up", 1.0 / (1.0 + F.exp(-z)))
     up = F.col("prob_up") >= threshold

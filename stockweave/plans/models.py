@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators import scoring as SC
+from stockweave.operators import walk_forward as WF
 from stockweave.operators.features import build_features, build_panel, forward_direction_labels, latest_rows
 from stockweave.plans.diagnostics import ROLLING_THRESHOLD, weekly_vote
 from stockweave.plans.market import load_current_bars, load_daily_sentiment, load_features
@@ -125,3 +126,14 @@ def next_day_holdout_metrics(spark: SparkSession, data_dir: str, train_end: str
     scored = SC.apply_models(labelled.filter(F.col("next_direction").isNotNull()), models)
     ev = E.in_window(scored.withColumn("actual", F.col("next_direction")), train_end, eval_end)
     return E.classification_metrics(ev, 0.5)
+
+
+def walk_forward_refit(spark: SparkSession, data_dir: str, threshold: float = ROLLING_THRESHOLD,
+                       lam: float = MD.L2) -> DataFrame:
+    """Walk-forward evaluation over the fold table: each symbol's model is refitted on
+    the rows up to every fold's train_end and scored on that fold's window only, so
+    every fold measures a model that could have existed at its cut-off."""
+    feats = load_features(spark, data_dir).persist()
+    folds = src.eval_folds(spark, data_dir)
+    models = WF.refit_models(feats, folds, lam).checkpoint(eager=True)
+    return WF.walk_forward_evaluate(feats, folds, models, threshold)

@@ -119,3 +119,30 @@ def test_next_day_metrics_ranges_and_rows(spark):
         assert r["rows"] <= ev[r["symbol"]]
         for c in ["accuracy", "precision", "recall", "roc_auc"]:
             assert r[c] is None or np.isnan(r[c]) or 0 <= r[c] <= 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_walk_forward_refit_matches_one_fit_per_cutoff(spark, folder):
+    """Brute force: for each fold, train plain per-symbol models with that fold's
+    train_end, score the fold window and compute the metrics directly."""
+    from pyspark.sql import functions as F
+
+    from stockweave.operators import evaluation as E
+    from stockweave.operators import scoring as SC
+    d = data_dir(folder)
+    got = P.walk_forward_refit(spark, d).toPandas().set_index(["fold_id", "symbol"]).sort_index()
+    feats = load_features(spark, d).persist()
+    folds = spark.read.parquet(f"{d}/eval_folds.parquet").collect()
+    want = []
+    for fold in folds:
+        models = MD.train_models(feats, fold["train_end"])
+        s = SC.apply_models(E.in_window(feats, fold["train_end"], fold["test_end"]), models, 0.475)
+        m = E.classification_metrics(s.withColumn("actual", F.col("price_direction")), 0.475).toPandas()
+        m["fold_id"] = fold["fold_id"]
+        want.append(m)
+    import pandas as pd
+    want = pd.concat(want).set_index(["fold_id", "symbol"]).sort_index()
+    assert len(got) > 0 and list(got.index) == list(want.index)
+    assert (got["rows"].to_numpy() == want["rows"].to_numpy()).all()
+    for c in ["accuracy", "precision", "recall", "f1", "log_loss", "roc_auc"]:
+        assert np.allclose(got[c].astype(float), want[c].astype(float), rtol=1e-6, atol=1e-9, equal_nan=True), c
