@@ -54,8 +54,10 @@ def build_session(master: str | None = None, app_name: str = "stockweave",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a private one only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    A local session without it gets a fresh folder of its own.
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is;
+    without it a cluster session is refused, since a machine-local folder would not
+    survive the loss of an executor. A local session without it gets a fresh folder
+    of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -63,6 +65,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object "
+                         "storage); jobs cut lineage and write their tables there")
     local = tempfile.mkdtemp(prefix="stockweave-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir()
