@@ -221,7 +221,8 @@ def save_models(models: DataFrame, path: str) -> DataFrame:
 
 def load_models(spark, path: str, symbols: list[str] | None = None) -> DataFrame:
     """Stored models, optionally only some symbols (partition-pruned)."""
-    models = spark.read.parquet(path)
+    from stockweave.sinks.tables import read_partitioned
+    models = read_partitioned(spark, path, {"symbol": "string"})
     if symbols is not None:
         models = models.filter(F.col("symbol").isin(list(symbols)))
     return models

@@ -80,6 +80,19 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def read_partitioned(spark: SparkSession, path: str, partition_types: dict[str, str]) -> DataFrame:
+    """Read a partitioned table with the partition columns typed as given.
+
+    Without a schema Spark infers partition types from the folder names, so a
+    ticker such as ``000001`` would come back as the integer 1. The file
+    columns keep their stored types.
+    """
+    inferred = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T._parse_datatype_string(partition_types[f.name]), f.nullable)
+              if f.name in partition_types else f for f in inferred]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a written table with the columns in the order of ``schema``."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

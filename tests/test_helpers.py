@@ -93,3 +93,14 @@ def test_expand_days_matches_range_condition(spark):
     brute = rows.join(folds, cond).select("fold_id", "v")
     assert sorted(map(tuple, by_day.collect())) == sorted(map(tuple, brute.collect()))
     assert by_day.count() == 7 + 1 + 0 + 0 + 0 + 2 * 2
+
+
+def test_partition_values_keep_their_text(spark, scratch):
+    from stockweave.sinks.tables import read_partitioned, replace_partitions
+    rows = [("000001", dt.date(2025, 1, 2), 1.0), ("1E5", dt.date(2025, 1, 2), 2.0),
+            ("600519", dt.date(2024, 3, 1), 3.0), ("A.US", dt.date(2024, 3, 1), 4.0)]
+    df = spark.createDataFrame(rows, "symbol string, date date, close double").withColumn("year", F.year("date"))
+    replace_partitions(df, scratch + "/t", ["symbol", "year"])
+    back = read_partitioned(spark, scratch + "/t", {"symbol": "string", "year": "int"})
+    assert dict(back.dtypes)["symbol"] == "string" and dict(back.dtypes)["close"] == "double"
+    assert sorted((r["symbol"], r["date"], r["close"]) for r in back.collect()) == sorted(rows)
