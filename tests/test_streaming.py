@@ -109,3 +109,21 @@ def test_upsert_rewrites_only_touched_symbol_years(spark, scratch):
     got = {(r["symbol"], r["date"]): r["close"] for r in spark.read.parquet(target).collect()}
     assert got == want
     assert {f: os.path.getmtime(f) for f in glob.glob(target + "/symbol=A/year=2024/*.parquet")} == untouched
+
+
+def test_upsert_replaces_keys_with_null_parts(spark, scratch):
+    import datetime as dt
+
+    from stockweave.streaming.merge import upsert
+    d = dt.date
+    target = scratch + "/t"
+    schema = "symbol string, date date, load_date date, n long"
+    first = [("A", None, d(2025, 1, 2), 1), ("A", None, d(2025, 1, 3), 2), ("A", d(2025, 1, 2), d(2025, 1, 2), 3)]
+    upsert(spark.createDataFrame(first, schema).withColumn("year", F.year("date")), target,
+           ["symbol", "date", "load_date"], ["symbol", "year"])
+    batch = [("A", None, d(2025, 1, 2), 10)]
+    upsert(spark.createDataFrame(batch, schema).withColumn("year", F.year("date")), target,
+           ["symbol", "date", "load_date"], ["symbol", "year"])
+    got = sorted((r["date"] or d.min, r["load_date"], r["n"]) for r in spark.read.schema(
+        schema + ", year int").parquet(target).collect())
+    assert got == sorted([(d.min, d(2025, 1, 2), 10), (d.min, d(2025, 1, 3), 2), (d(2025, 1, 2), d(2025, 1, 2), 3)])
