@@ -88,7 +88,7 @@ def test_stream_plans_run_on_tables(spark, folder):
     assert S.stream_current_bars(spark, d).count() == M.current_bars(spark, d).count()
 
 
-def test_upsert_rewrites_only_touched_symbol_years(spark, scratch):
+def test_upsert_rewrites_only_touched_years(spark, scratch):
     import datetime as dt
     import glob
 
@@ -96,19 +96,20 @@ def test_upsert_rewrites_only_touched_symbol_years(spark, scratch):
     d = dt.date
     target = scratch + "/t"
     first = [("A", d(2024, 5, 2), 1.0), ("A", d(2025, 1, 3), 2.0), ("B", d(2025, 1, 3), 3.0),
-             ("A", d(2024, 5, 3), 4.0)]
+             ("B", d(2024, 5, 3), 4.0)]
     schema = "symbol string, date date, close double"
     upsert(spark.createDataFrame(first, schema).withColumn("year", F.year("date")), target,
-           ["symbol", "date"], ["symbol", "year"])
-    untouched = {f: os.path.getmtime(f) for f in glob.glob(target + "/symbol=A/year=2024/*.parquet")}
-    batch = [("A", d(2025, 1, 3), 20.0), ("A", d(2025, 1, 6), 5.0), ("B", d(2024, 12, 31), 6.0)]
+           ["symbol", "date"], "year", ["symbol"])
+    untouched = {f: os.path.getmtime(f) for f in glob.glob(target + "/year=2024/*.parquet")}
+    assert untouched
+    batch = [("A", d(2025, 1, 3), 20.0), ("A", d(2025, 1, 6), 5.0), ("C", d(2025, 2, 3), 6.0)]
     upsert(spark.createDataFrame(batch, schema).withColumn("year", F.year("date")), target,
-           ["symbol", "date"], ["symbol", "year"])
+           ["symbol", "date"], "year", ["symbol"])
     want = {(s, dd): c for s, dd, c in first}
     want.update({(s, dd): c for s, dd, c in batch})
     got = {(r["symbol"], r["date"]): r["close"] for r in spark.read.parquet(target).collect()}
     assert got == want
-    assert {f: os.path.getmtime(f) for f in glob.glob(target + "/symbol=A/year=2024/*.parquet")} == untouched
+    assert {f: os.path.getmtime(f) for f in glob.glob(target + "/year=2024/*.parquet")} == untouched
 
 
 def test_upsert_replaces_keys_with_null_parts(spark, scratch):
