@@ -146,3 +146,13 @@ def test_walk_forward_refit_matches_one_fit_per_cutoff(spark, folder):
     assert (got["rows"].to_numpy() == want["rows"].to_numpy()).all()
     for c in ["accuracy", "precision", "recall", "f1", "log_loss", "roc_auc"]:
         assert np.allclose(got[c].astype(float), want[c].astype(float), rtol=1e-6, atol=1e-9, equal_nan=True), c
+
+
+def test_walk_forward_with_no_folds_is_empty(spark):
+    from stockweave.operators import walk_forward as WF
+    feats = load_features(spark, data_dir("odd"))
+    folds = spark.createDataFrame([], "fold_id bigint, train_end date, test_start date, test_end date")
+    out = WF.walk_forward_evaluate(feats, folds, WF.refit_models(feats, folds), 0.475)
+    assert out.count() == 0
+    assert out.columns == ["fold_id", "train_end", "test_start", "test_end", "symbol", "rows", "accuracy",
+                           "precision", "recall", "f1", "log_loss", "roc_auc"]
