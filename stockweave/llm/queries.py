@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stockweave.llm import tokens
 from stockweave.llm.decontamination import leaked_passages
 from stockweave.llm.language import add_language
+from stockweave.llm.licences import licence_lines
+from stockweave.llm.main_text import add_main_text
 from stockweave.llm.near_copies import near_copy_groups
+from stockweave.llm.quality import quality_verdicts
 from stockweave.llm.secrets import secret_report
+from stockweave.llm.toxicity import toxicity_scores
 
 
 def tokenizer_file() -> str:
@@ -46,3 +50,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the documents that hold passages of benchmark items."""
     return leaked_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """List the lines of documents that name a licence."""
+    return licence_lines(documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's toxicity."""
+    return toxicity_scores(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return add_main_text(spark.read.parquet(f"{folder}/pages.parquet")).select("page_id", "url", "text", "n_chars")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the quality of every document."""
+    return quality_verdicts(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
