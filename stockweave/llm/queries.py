@@ -13,6 +13,7 @@ from stockweave.llm.licences import licence_lines
 from stockweave.llm.main_text import add_main_text
 from stockweave.llm.near_copies import near_copy_groups
 from stockweave.llm.quality import quality_verdicts
+from stockweave.llm.repeats import repeat_report
 from stockweave.llm.secrets import secret_report
 from stockweave.llm.toxicity import toxicity_scores
 
@@ -70,3 +71,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge the quality of every document."""
     return quality_verdicts(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut from every document the passages of 100 bytes or more that occur earlier in the corpus."""
+    return repeat_report(documents(spark, folder))
