@@ -103,10 +103,10 @@ def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
 
     @F.arrow_udf("array<struct<start:long,code:long>>")
     def strings(texts: pa.Array, parts: pa.Array) -> pa.Array:
-        starts, codes, ends = [], [], [0]
+        starts, codes, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [0]
         for data, part in zip(texts, parts):
-            wanted = [(p["start"], p["strings"]) for p in part.as_py()]
-            for at, block in blocks(data.as_py().encode()):
+            wanted = [(p["start"], p["strings"]) for p in part.as_py() or ()]
+            for at, block in blocks(data.as_py().encode()) if wanted else ():
                 found = hashes(block)[1].view(np.int64)
                 for start, count in wanted:
                     if at <= start < at + BLOCK:
@@ -117,7 +117,8 @@ def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "code"]))
 
     unsure = judged.where("not copy").groupBy("doc").agg(F.collect_list(F.struct("start", "strings")).alias("parts"))
-    single = (docs.join(unsure, F.col(key) == F.col("doc")).select("doc", F.explode(strings(text, "parts")).alias("s"))
+    # A left join like the one that cuts the texts: Spark then shuffles the texts once for both.
+    single = (docs.join(unsure, F.col(key) == F.col("doc"), "left").select("doc", F.explode(strings(text, "parts")).alias("s"))
               .select("doc", "s.*"))
     # Copies never hold the first occurrence of a string, so comparing the first segments is enough.
     later = (single.withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("doc", "start"))).where("n > 1")
