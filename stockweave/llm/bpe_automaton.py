@@ -178,7 +178,7 @@ def compile_automaton(tokenizer_json: str) -> BpeAutomaton:
 class Codec:
     """Encodes and decodes whole texts, remembering the words seen most recently."""
 
-    def __init__(self, automaton: BpeAutomaton, remember: int = 500_000) -> None:
+    def __init__(self, automaton: BpeAutomaton, remember: int = 100_000) -> None:
         self.automaton, self.remember = automaton, remember
         self.narrow, self.wide = map(re.compile, automaton.words)
         self.beyond = re.compile(f"[{chr(NARROW)}-{chr(sys.maxunicode)}]")

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.llm.storage import join_side
+
 #: Trigrams share this many counters.
 CELLS = 1 << 15
 #: Neighbouring trigrams repeat one another: a text counts as this many at most.
@@ -134,7 +136,9 @@ def add_language(docs: DataFrame, text: str = "text", declared: str = "lang", ho
     trust = mix(F.col("_declared")).select("_declared", F.when(F.col("_declared") == "", F.transform(prior, lambda p: F.lit(1.0)))
                                            .otherwise(F.zip_with(smoothed(F.col("n"), prior), prior, lambda a, p: a / p)).alias("_trust"))
 
-    joined = docs.select(*columns, *clues, likely).join(hosts, "_host", "left").join(trust, "_declared", "left")
+    row = 100 + 8 * len(model.languages)
+    joined = docs.select(*columns, *clues, likely).join(join_side(hosts, row), "_host", "left").join(
+        join_side(trust, row), "_declared", "left")
     even = F.transform(prior, lambda p: F.lit(1.0))
     odds = F.zip_with(F.zip_with(F.coalesce("_prior", prior), F.coalesce("_trust", even), lambda a, b: a * b), "_likely",
                       lambda a, b: a * F.exp(b))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.storage import broadcast_limit, saved
+from stockweave.llm.storage import join_side
 from stockweave.llm.trigram_terms import trigram_query
 
 
@@ -100,10 +100,8 @@ def add_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
     by one. Candidates are broadcast if they fit Spark's own limit, and joined by a shuffle
     otherwise.
     """
-    listed = saved(candidates(docs, rules, text, key))
-    size = listed.agg(F.sum(F.lit(40) + F.size("kinds") * 16)).first()[0] or 0
-    listed = listed.withColumnRenamed("key", "_key").withColumnRenamed("kinds", "_kinds")
-    joined = docs.join(F.broadcast(listed) if size <= broadcast_limit(docs.sparkSession) else listed, docs[key].eqNullSafe(listed["_key"]), "left")
+    listed = join_side(candidates(docs, rules, text, key).withColumnsRenamed({"key": "_key", "kinds": "_kinds"}), 48)
+    joined = docs.join(listed, docs[key].eqNullSafe(listed["_key"]), "left")
     whole = F.coalesce(docs[text], F.lit(""))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     found = []
