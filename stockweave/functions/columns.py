@@ -33,15 +33,23 @@ def strip_exchange(ticker: Column | str) -> Column:
     return F.replace(col(ticker), F.lit(".US"), F.lit(""))
 
 
+#: Decimal numbers and infinities; a cast alone would also take type suffixes and hexadecimal.
+NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)\s*$"
+
+
+def _number(text: Column | str) -> Column:
+    return F.when(col(text).cast("string").rlike(NUMBER), col(text).try_cast("double"))
+
+
 def finite_number(text: Column | str) -> Column:
     """Text read as a finite double, else NULL ('', 'None', '.', junk, NaN, infinities)."""
-    value = col(text).try_cast("double")
+    value = _number(text)
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None).cast("double")).otherwise(value)
 
 
 def number_or_null(text: Column | str) -> Column:
     """Text read as a double, NULL for junk and NaN (infinities are kept)."""
-    value = col(text).try_cast("double")
+    value = _number(text)
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
 
 

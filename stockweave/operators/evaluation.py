@@ -122,8 +122,11 @@ def roc_curve(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def youden_thresholds(roc: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per key, the ROC point with the greatest Youden's J; ties go to the highest threshold."""
     keys = keys or ["symbol"]
+    # J times both class sizes is a whole number, so equal points compare as equal.
+    up, down = F.col("true_positives") + F.col("false_negatives"), F.col("false_positives") + F.col("true_negatives")
+    rank = F.col("true_positives") * down - F.col("false_positives") * up
     best = (roc.filter(F.col("youden_j").isNotNull())
-            .groupBy(*keys).agg(F.max(F.struct("youden_j", "threshold", "recall", "fpr")).alias("b")))
+            .groupBy(*keys).agg(F.max(F.struct(rank.alias("rank"), "threshold", "recall", "fpr", "youden_j")).alias("b")))
     return best.select(*keys, "b.threshold", "b.recall", "b.fpr", "b.youden_j")
 
 

@@ -37,7 +37,7 @@ def train_direction_models(spark: SparkSession, data_dir: str, train_end: str =
                            target: str | None = None) -> DataFrame:
     """Train and store one model per symbol (replacing each symbol's stored model)."""
     models = MD.train_models(load_features(spark, data_dir), train_end)
-    return replace_table(models, target or work_dir(spark, "direction_models"), partition_by=["symbol"])
+    return MD.save_models(models, target or work_dir(spark, "direction_models"))
 
 
 def _scored(features: DataFrame, models: DataFrame) -> DataFrame:

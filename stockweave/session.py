@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,8 +76,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one job's tables, under the checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     path = f"{base.rstrip('/')}/stockweave/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -13,37 +13,30 @@ so ``append_absent`` checkpoints the new rows before writing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if path.startswith("/"):
-        return path
-    return None
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(os.path.join(local, "_SUCCESS")) or (
-            os.path.isdir(local) and any(n.endswith(".parquet") or "=" in n for n in os.listdir(local)))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether the folder holds a table, asked of the file system that Spark itself uses for the path."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return any(n == "_SUCCESS" or n.endswith(".parquet") or "=" in n for n in names)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: list[str] | None = None) -> DataFrame:
-    """Create ``path`` as an empty Parquet table with ``schema`` unless it exists; return it."""
+    """Create ``path`` as an empty Parquet table with ``schema`` unless it exists; return it.
+
+    The empty table is appended, so stored rows survive even if another job creates the
+    table at the same time.
+    """
     if not table_exists(spark, path):
-        writer = spark.createDataFrame([], schema).write.mode("overwrite")
+        writer = spark.createDataFrame([], schema).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -57,7 +50,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         out = out.repartition(*partition_by)
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        # A task may write several partitions, so their columns come first.
+        out = out.sortWithinPartitions(*(partition_by or []), *sort_within)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -79,7 +73,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
     else:
         out = df.repartition(*partition_by)
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        out = out.sortWithinPartitions(*partition_by, *(cluster_by or []), *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -125,10 +119,11 @@ def append_absent(new_rows: DataFrame, path: str, keys: list[str], schema: T.Str
     existing = stored.select(*keys)
     if prune_on is not None:
         lo, hi = batch.agg(F.min(prune_on), F.max(prune_on)).first()
-        if lo is None:
-            return batch
-        existing = existing.filter(F.col(prune_on).between(lo, hi))
-    fresh = batch.join(existing.distinct(), keys, "left_anti")
+        existing = existing.filter(F.col(prune_on).between(lo, hi) | F.col(prune_on).isNull())
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}"))
+    fresh = batch.alias("new").join(existing.distinct().alias("old"), same, "left_anti")
     fresh = fresh.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return fresh

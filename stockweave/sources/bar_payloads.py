@@ -83,27 +83,34 @@ def quarantine(payloads: DataFrame) -> DataFrame:
             .filter(F.col("field").isNotNull()))
 
 
-def _keys(f: str) -> Column:
-    """All day keys appearing in any column of frame ``f``."""
-    ks = [F.map_keys(F.col(f"{f}__{name}")) for name in FRAMES[f].values()]
-    return F.array_distinct(F.flatten(F.array(*ks))) if len(ks) > 1 else F.array_distinct(ks[0])
+def _entries(payloads: DataFrame, fields: list[str], usable: Column) -> DataFrame:
+    """Long rows (payload_id, symbol, fetched_at, frame, name, _key, value) of the usable payloads.
 
+    Every frame column is read once from end to end, so the work grows with the days that a
+    payload spans, not with their square.
+    """
+    columns = F.array(*[F.struct(F.lit(k).alias("frame"), F.lit(name).alias("name"), F.col(f"{f}__{name}").alias("days"))
+                        for k, f in enumerate(fields) for name in FRAMES[f].values()])
+    rows = parsed(payloads).filter(usable).select("payload_id", "symbol", "fetched_at", F.explode(columns).alias("c"))
+    return rows.select("payload_id", "symbol", "fetched_at", "c.frame", "c.name", F.explode("c.days").alias("_key", "value"))
 
-def _price_values(key: Column) -> list[Column]:
+
+def _wide(fields: list[str]) -> list[Column]:
+    """One aggregate per stored column."""
     out = []
-    for name in FRAMES["price"].values():
-        v = F.try_element_at(F.col(f"price__{name}"), key)
-        out.append((v.cast("long") if name == "volume" else v).alias(name))
+    for f in fields:
+        for name in FRAMES[f].values():
+            value = F.max(F.when(F.col("name") == name, F.col("value")))
+            out.append((value.cast("long") if name == "volume" else value).alias(name))
     return out
 
 
 def decode_price_frames(payloads: DataFrame) -> DataFrame:
     """One row per payload with a usable price field and day key in any price column."""
-    p = parsed(payloads).filter(F.col("price_ok"))
-    rows = p.select("payload_id", "symbol", "price__open", "price__high", "price__low", "price__close",
-                    "price__volume", F.explode(_keys("price")).alias("_key"))
-    return rows.select("payload_id", "symbol", date_of_epoch_millis("_key").alias("date"),
-                       *_price_values(F.col("_key")))
+    rows = _entries(payloads, ["price"], F.col("price_ok"))
+    return (rows.groupBy("payload_id", "symbol", "_key").agg(*_wide(["price"]))
+            .withColumn("date", date_of_epoch_millis("_key"))
+            .select("payload_id", "symbol", "date", *FRAMES["price"].values()))
 
 
 def decode_indicator_frames(payloads: DataFrame) -> DataFrame:
@@ -120,20 +127,12 @@ def decode_indicator_frames(payloads: DataFrame) -> DataFrame:
 
 
 def decode_good_bars(payloads: DataFrame) -> DataFrame:
-    """Aligned rows of good payloads: days present in the price frame and in every
+    """Aligned rows of good payloads: days (in UTC) present in the price frame and in every
     indicator frame, with all 17 values (JSON null -> NULL)."""
-    p = parsed(payloads)
     good = F.lit(True)
     for f in FIELDS:
         good = good & F.col(f"{f}_ok")
-    p = p.filter(good)
-    key = F.col("_key")
-    present = F.lit(True)
-    for f in INDICATOR_FIELDS:
-        present = present & F.array_contains(_keys(f), key)
-    rows = p.withColumn("_key", F.explode(_keys("price"))).filter(present)
-    values = _price_values(key)
-    for f in INDICATOR_FIELDS:
-        for name in FRAMES[f].values():
-            values.append(F.try_element_at(F.col(f"{f}__{name}"), key).alias(name))
-    return rows.select("payload_id", "symbol", "fetched_at", date_of_epoch_millis(key).alias("date"), *values)
+    rows = _entries(payloads, FIELDS, good).withColumn("date", date_of_epoch_millis("_key"))
+    wide = rows.groupBy("payload_id", "symbol", "fetched_at", "date").agg(
+        F.bit_or(F.expr("shiftleft(1, frame)")).alias("_frames"), *_wide(FIELDS))
+    return wide.filter(F.col("_frames") == (1 << len(FIELDS)) - 1).drop("_frames")

@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -7,14 +6,6 @@ from pyspark.sql import SparkSession
 from stockweave.session import DEFAULT_CONF
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("stockweave-tests")

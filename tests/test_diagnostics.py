@@ -1,7 +1,7 @@
 """Diagnostics: reference SQL on stored tables, plus the hand-worked example."""
 
 import pytest
-from conftest import data_dir
+from table_paths import data_dir
 from oracle import assert_same, run_sql
 
 from stockweave.operators import evaluation as E

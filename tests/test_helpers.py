@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from table_paths import data_dir
 from pyspark.sql import functions as F
 
 from stockweave import schemas

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from table_paths import data_dir
 from oracle import assert_same, run_sql
 
 from stockweave.operators import indicators as I

@@ -1,7 +1,7 @@
 """Payload decoding and loads: reference SQL, rerun safety and edge cases."""
 
 import pytest
-from conftest import data_dir
+from table_paths import data_dir
 from oracle import assert_same, run_sql
 
 from stockweave.plans import ingest as G

@@ -1,7 +1,7 @@
 """Current bars, panel, features and the reports built on them, against reference SQL."""
 
 import pytest
-from conftest import data_dir
+from table_paths import data_dir
 from oracle import assert_same, run_sql
 
 from stockweave.plans import market as M

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from table_paths import data_dir
 
 from stockweave.operators import model as MD
 from stockweave.plans import diagnostics as D

@@ -1,7 +1,7 @@
 """Plan shape and properties of the core pipeline."""
 
 import pandas as pd
-from conftest import data_dir
+from table_paths import data_dir
 from pyspark.sql import functions as F
 
 from stockweave.operators.bars import current_bars

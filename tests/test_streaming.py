@@ -4,7 +4,7 @@ and agreement with the batch jobs over the whole table."""
 import os
 
 import pytest
-from conftest import data_dir
+from table_paths import data_dir
 from oracle import assert_same, run_sql
 from pyspark.sql import functions as F
 
