@@ -7,15 +7,15 @@ their content in two steps:
    Equal strings have equal minimisers. Neighbouring strings mostly share one and travel as
    one segment, so a corpus gives about one row per 35 bytes. A segment whose bytes all
    occur in an earlier segment repeats it as a whole.
-2. Where different segments share a minimiser, only part of their strings may be equal.
-   These few are compared string by string.
+2. Where different segments share a minimiser and the bytes before or after it, part of
+   their strings may be equal. These few are compared string by string.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.llm.storage import saved
@@ -57,7 +57,11 @@ def blocks(data: bytes):
 
 
 def segments(data: bytes):
-    """Per block: minimiser hash, hash of all bytes, first start and number of strings of each segment."""
+    """Of each segment: first start, number of strings, and hashes of the minimiser, of all bytes, and of the
+    SHORT bytes before and after the minimiser (0 where the text ends).
+
+    A string has room for SHORT more bytes on one side of its minimiser at least.
+    """
     for at, text in blocks(data):
         short, whole = hashes(text)
         keys = (short & ~PLACE) | np.arange(len(short), dtype=np.uint64)
@@ -70,21 +74,24 @@ def segments(data: bytes):
         last = np.append(first[1:], len(keys)) - 1
         count = last - first + 1
         place = (keys[first] & PLACE).astype(np.int64)
-        yield short[place], joined(whole[first], whole[last]) + count.astype(np.uint64), first + at, count
+        around = np.pad(short, SHORT)
+        yield (first + at, count.astype(np.int32), short[place].view(np.int64),
+               (joined(whole[first], whole[last]) + count.astype(np.uint64)).view(np.int64),
+               around[place].astype(np.uint32).view(np.int32), around[place + 2 * SHORT].astype(np.uint32).view(np.int32))
 
 
 def segment_table(docs: DataFrame, key: str, text: str) -> DataFrame:
     def find(batches):
         for batch in batches:
-            found = [(np.full(len(first), doc.as_py()), first, count.astype(np.int32), short.view(np.int64), whole.view(np.int64))
+            found = [(np.full(len(columns[0]), doc.as_py()), *columns)
                      for doc, data in zip(batch.column(0), batch.column(1))
-                     for short, whole, first, count in segments((data.as_py() or "").encode())]
+                     for columns in segments((data.as_py() or "").encode())]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
-                                                 ["doc", "start", "strings", "minimiser", "content"])
+                                                 ["doc", "start", "strings", "minimiser", "content", "before", "after"])
 
     return (docs.where(F.col(key).isNotNull() & (F.octet_length(text) >= LENGTH)).select(F.col(key).cast("long"), text)
-            .mapInArrow(find, "doc long, start long, strings int, minimiser long, content long"))
+            .mapInArrow(find, "doc long, start long, strings int, minimiser long, content long, before int, after int"))
 
 
 def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -93,10 +100,15 @@ def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     Earlier means a smaller key, or the same document and an earlier start. Runs may overlap.
     """
     by_content = Window.partitionBy("minimiser", "content").orderBy("doc", "start")
-    by_minimiser = Window.partitionBy("minimiser")
+
+    def differs(side: str) -> Column:
+        """Whether another segment with the same minimiser and the same bytes on this side has other content."""
+        alike = Window.partitionBy("minimiser", side)
+        return F.min("content").over(alike) != F.max("content").over(alike)
+
     judged = (segment_table(docs, key, text).repartition("minimiser")
               .withColumn("copy", F.row_number().over(by_content) > 1)
-              .withColumn("mixed", F.min("content").over(by_minimiser) != F.max("content").over(by_minimiser))
+              .withColumn("mixed", differs("before") | differs("after"))
               .where("copy or mixed").select("doc", "start", "strings", "copy"))
     judged = saved(judged)
     whole = judged.where("copy").select("doc", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
