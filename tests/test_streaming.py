@@ -88,43 +88,35 @@ def test_stream_plans_run_on_tables(spark, folder):
     assert S.stream_current_bars(spark, d).count() == M.current_bars(spark, d).count()
 
 
-def test_upsert_rewrites_only_touched_years(spark, scratch):
+def test_a_stopped_and_repeated_batch_loses_and_repeats_nothing(spark, scratch):
     import datetime as dt
     import glob
 
-    from stockweave.streaming.merge import upsert
-    d = dt.date
-    target = scratch + "/t"
-    first = [("A", d(2024, 5, 2), 1.0), ("A", d(2025, 1, 3), 2.0), ("B", d(2025, 1, 3), 3.0),
-             ("B", d(2024, 5, 3), 4.0)]
-    schema = "symbol string, date date, close double"
-    upsert(spark.createDataFrame(first, schema).withColumn("year", F.year("date")), target,
-           ["symbol", "date"], "year", ["symbol"])
-    untouched = {f: os.path.getmtime(f) for f in glob.glob(target + "/year=2024/*.parquet")}
-    assert untouched
-    batch = [("A", d(2025, 1, 3), 20.0), ("A", d(2025, 1, 6), 5.0), ("C", d(2025, 2, 3), 6.0)]
-    upsert(spark.createDataFrame(batch, schema).withColumn("year", F.year("date")), target,
-           ["symbol", "date"], "year", ["symbol"])
-    want = {(s, dd): c for s, dd, c in first}
-    want.update({(s, dd): c for s, dd, c in batch})
-    got = {(r["symbol"], r["date"]): r["close"] for r in spark.read.parquet(target).collect()}
-    assert got == want
-    assert {f: os.path.getmtime(f) for f in glob.glob(target + "/year=2024/*.parquet")} == untouched
-
-
-def test_upsert_replaces_keys_with_null_parts(spark, scratch):
-    import datetime as dt
-
-    from stockweave.streaming.merge import upsert
-    d = dt.date
-    target = scratch + "/t"
-    schema = "symbol string, date date, load_date date, n long"
-    first = [("A", None, d(2025, 1, 2), 1), ("A", None, d(2025, 1, 3), 2), ("A", d(2025, 1, 2), d(2025, 1, 2), 3)]
-    upsert(spark.createDataFrame(first, schema).withColumn("year", F.year("date")), target,
-           ["symbol", "date", "load_date"], ["symbol", "year"])
-    batch = [("A", None, d(2025, 1, 2), 10)]
-    upsert(spark.createDataFrame(batch, schema).withColumn("year", F.year("date")), target,
-           ["symbol", "date", "load_date"], ["symbol", "year"])
-    got = sorted((r["date"] or d.min, r["load_date"], r["n"]) for r in spark.read.schema(
-        schema + ", year int").parquet(target).collect())
-    assert got == sorted([(d.min, d(2025, 1, 2), 10), (d.min, d(2025, 1, 3), 2), (d(2025, 1, 2), d(2025, 1, 2), 3)])
+    from stockweave.streaming.merge import add_rows, latest_rows
+    day, target = dt.date, scratch + "/t"
+    schema = "symbol string, date date, n long"
+
+    def add(*rows):
+        add_rows(spark.createDataFrame(list(rows), schema).withColumn("year", F.year("date")), target, "year", "symbol")
+
+    def stored():
+        rows = latest_rows(spark.read.parquet(target), ["symbol", "date"], ["n"]).collect()
+        return {(r.symbol, r.date): r.n for r in rows}, len(rows)
+
+    add(("A", day(2024, 5, 2), 1), ("A", None, 1), ("B", day(2025, 1, 3), 1))
+    files = {f: os.path.getmtime(f) for f in glob.glob(target + "/*/*.parquet")}
+    for _ in range(2):                      # the second run stands for a replay after a stop
+        add(("A", None, 2), ("B", day(2025, 1, 3), 3))
+        assert stored() == ({("A", day(2024, 5, 2)): 1, ("A", None): 2, ("B", day(2025, 1, 3)): 3}, 3)
+    add()
+    assert {f: os.path.getmtime(f) for f in files} == files
+
+
+def test_one_bar_with_very_many_versions(spark, scratch):
+    """Made-up corrections of a single bar, each delivered twice."""
+    bar = spark.read.schema(schemas.BAR_HISTORY).parquet(f"{data_dir('sf0.001')}/bar_history.parquet").limit(1)
+    versions = bar.crossJoin(spark.range(100_000)).withColumn("volume", F.col("id")).drop("id")
+    for part in "ab":
+        versions.write.parquet(f"{scratch}/log/{part}")
+    row = L.stream_current_bars(spark, f"{scratch}/log/*/*.parquet", f"{scratch}/out").collect()
+    assert [(r.versions, r.volume) for r in row] == [(100_000, 99_999)]
