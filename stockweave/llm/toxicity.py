@@ -132,8 +132,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     """Per row (key, held_out, score, predicted); a score of 0.5 or more predicts a toxic text.
 
     The dictionaries learn from labelled rows that are not held out, the calibration from a
-    quarter of these. ``training_rows`` bounds their number; a hash of the key picks them. Null and empty texts are scored like texts without typical words. Without
-    labels of both kinds every score is 0.
+    quarter of these. ``training_rows`` bounds their number; a hash of the key picks them. Null
+    and empty texts are scored like texts without typical words. Without labels of both kinds
+    every score is 0.
     """
     labels = labels.where("toxic in (0, 1)").where(~held_out()).select(F.col("doc_id").alias("_key"), F.col("toxic").cast("int"))
     picked = labels.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(training_rows)
@@ -147,7 +148,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     def measures(texts: pa.Array) -> pa.Array:
         return pa.array([sent.value.measures(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    sample = rows.where(calibrating).select("_key", "toxic", measures("text").alias("x")).orderBy("_key").collect()
+    sample = rows.where(calibrating).select("_key", "toxic", measures("text").alias("x")).collect()
+    sample.sort(key=lambda r: (r._key, r.toxic, r.x))
     kinds = {r.toxic for r in sample}
     weights = logistic_fit(np.array([r.x for r in sample]), np.array([r.toxic for r in sample], float)) if len(kinds) == 2 else None
     measured = docs.select(F.col(key), held_out(key).alias("held_out"), measures(text).alias("x"))
