@@ -8,6 +8,7 @@ at that size the length of a match outweighs the fixed parts of a compressed blo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -32,9 +33,24 @@ def window_bytes(words: list[str]) -> bytes:
     return f" {' '.join(words)} ".encode("utf-32-le")
 
 
-def four_in_a_row(word: str) -> list[str]:
+def runs(word: str) -> set[str]:
+    """Every run of four to twelve characters of a word and the spaces around it."""
     padded = f" {word} "
-    return [padded[k:k + 4] for k in range(len(padded) - 3)]
+    return {padded[k:k + n] for n in range(4, 13) for k in range(len(padded) - n + 1)}
+
+
+class Remembered(dict):
+    """The values of a function for the words seen last."""
+
+    def __init__(self, function: Callable[[str], int]) -> None:
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        value = self[word] = self.function(word)
+        return value
 
 
 class CompressionDistance:
@@ -57,33 +73,29 @@ class CompressionDistance:
         return made
 
     @cached_property
-    def pieces(self) -> set[str]:
-        """Every four characters in a row of the toxic wording."""
-        return {piece for word in self.toxic for piece in four_in_a_row(word)}
+    def toxic_runs(self) -> set[str]:
+        """The runs that only the toxic wording holds."""
+        toxic, ordinary = (set().union(*map(runs, words)) for words in (self.toxic, self.ordinary))
+        return toxic - ordinary
 
     @cached_property
-    def known(self) -> dict[str, int]:
-        return {}
+    def known(self) -> Remembered:
+        return Remembered(self.saved_bytes)
 
     def saved_bytes(self, word: str) -> int:
-        saved = self.known.get(word)
-        if saved is None:
-            saved = 0
-            # Without a common piece there is nothing that only the toxic wording could match.
-            if not self.pieces.isdisjoint(four_in_a_row(word)):
-                plain, toxic = (len(c.compress(window_bytes([word]))) for c in self.compressors)
-                saved = plain - toxic
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known.clear()
-            self.known[word] = saved
-        return saved
+        """How much shorter the word gets with the toxic wording."""
+        # Without such a run, both dictionaries offer the same matches.
+        if self.toxic_runs.isdisjoint(runs(word)):
+            return 0
+        plain, toxic = (len(c.compress(window_bytes([word]))) for c in self.compressors)
+        return plain - toxic
 
     def measures(self, text: str | None) -> list[float]:
         """Mean bytes saved per word, mean beyond the noise, and the most that one word saves."""
         words = (text or "").lower().split()
         if not words:
             return [0.0, 0.0, 0.0]
-        saved = np.fromiter(map(self.saved_bytes, words), np.int64, len(words))
+        saved = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return [float(saved.mean()), float(np.maximum(saved - NOISE, 0).mean()), float(saved.max())]
 
 
