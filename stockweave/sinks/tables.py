@@ -60,20 +60,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       sort_within: list[str] | None = None, cluster_by: list[str] | None = None) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` holds rows for.
-
-    With ``cluster_by`` the rows are spread over tasks by the partition columns and
-    those columns together, so one large partition (a whole year of every symbol)
-    is written by many tasks; files are sorted by them, so filters on them skip
-    row groups through the Parquet statistics.
-    """
-    if cluster_by:
-        out = df.repartition(*partition_by, *cluster_by).sortWithinPartitions(*partition_by, *cluster_by)
-    else:
-        out = df.repartition(*partition_by)
+                       sort_within: list[str] | None = None) -> None:
+    """Overwrite only the partitions of ``path`` that ``df`` holds rows for."""
+    out = df.repartition(*partition_by)
     if sort_within:
-        out = out.sortWithinPartitions(*partition_by, *(cluster_by or []), *sort_within)
+        out = out.sortWithinPartitions(*partition_by, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
