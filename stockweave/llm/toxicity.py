@@ -1,14 +1,13 @@
-"""Score the toxicity of texts by how well two zstandard dictionaries compress their words.
+"""Score the toxicity of texts by how well two zstandard dictionaries compress them.
 
 Both dictionaries hold the commonest wording of ordinary texts; one also holds the wording
 that sets toxic texts apart. A window of text that compresses shorter with the second one
-reads like toxic text. The windows are single words, coded with four bytes per character:
-at that size the length of a match outweighs the fixed parts of a compressed block.
+reads like toxic text. The windows are a few words long: long enough for the fixed parts of a
+compressed block not to matter, short enough for one toxic word to stand out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -23,38 +22,18 @@ from stockweave.llm.storage import saved
 TYPICAL = 7.0
 TOXIC_WORDS = 2_000
 ORDINARY_WORDS = 4_000
-LEVEL = 19
-#: Bytes saved per word up to which a difference counts as noise in the second measure.
+LEVEL = 9
+WINDOW_WORDS = 16
+#: Bytes saved per window up to which a difference counts as noise in the second measure.
 NOISE = 2
-REMEMBERED_WORDS = 300_000
 
 
 def window_bytes(words: list[str]) -> bytes:
-    return f" {' '.join(words)} ".encode("utf-32-le")
-
-
-def runs(word: str) -> set[str]:
-    """Every run of four to twelve characters of a word and the spaces around it."""
-    padded = f" {word} "
-    return {padded[k:k + n] for n in range(4, 13) for k in range(len(padded) - n + 1)}
-
-
-class Remembered(dict):
-    """The values of a function for the words seen last."""
-
-    def __init__(self, function: Callable[[str], int]) -> None:
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = self.function(word)
-        return value
+    return f" {' '.join(words)} ".encode()
 
 
 class CompressionDistance:
-    """Two compressors and the words they measured last; sent to every task once."""
+    """Two compressors, made anew in every process; only their wording is sent."""
 
     def __init__(self, toxic: list[str], ordinary: list[str]) -> None:
         self.toxic, self.ordinary = toxic, ordinary
@@ -72,30 +51,18 @@ class CompressionDistance:
             made.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False))
         return made
 
-    @cached_property
-    def toxic_runs(self) -> set[str]:
-        """The runs that only the toxic wording holds."""
-        toxic, ordinary = (set().union(*map(runs, words)) for words in (self.toxic, self.ordinary))
-        return toxic - ordinary
-
-    @cached_property
-    def known(self) -> Remembered:
-        return Remembered(self.saved_bytes)
-
-    def saved_bytes(self, word: str) -> int:
-        """How much shorter the word gets with the toxic wording."""
-        # Without such a run, both dictionaries offer the same matches.
-        if self.toxic_runs.isdisjoint(runs(word)):
-            return 0
-        plain, toxic = (len(c.compress(window_bytes([word]))) for c in self.compressors)
+    def saved_bytes(self, words: list[str]) -> int:
+        """How much shorter the words get with the toxic wording."""
+        window = window_bytes(words)
+        plain, toxic = (len(c.compress(window)) for c in self.compressors)
         return plain - toxic
 
     def measures(self, text: str | None) -> list[float]:
-        """Mean bytes saved per word, mean beyond the noise, and the most that one word saves."""
+        """Mean bytes saved per window, mean beyond the noise, and the most that one window saves."""
         words = (text or "").lower().split()
         if not words:
             return [0.0, 0.0, 0.0]
-        saved = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        saved = np.array([self.saved_bytes(words[k:k + WINDOW_WORDS]) for k in range(0, len(words), WINDOW_WORDS)])
         return [float(saved.mean()), float(np.maximum(saved - NOISE, 0).mean()), float(saved.max())]
 
 
@@ -143,16 +110,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
                     training_rows: int = 20_000) -> DataFrame:
     """Per row (key, held_out, score, predicted); a score of 0.5 or more predicts a toxic text.
 
-    The dictionaries learn from labelled rows that are not held out, the calibration from a
-    quarter of these. ``training_rows`` bounds their number; a hash of the key picks them. Null
-    and empty texts are scored like texts without typical words. Without labels of both kinds
+    The dictionaries and the calibration learn from labelled rows that are not held out.
+    ``training_rows`` bounds their number; a hash of the key picks them. Null and empty texts are
+    scored like texts without typical words. Without labels of both kinds
     every score is 0.
     """
     labels = labels.where("toxic in (0, 1)").where(~held_out()).select(F.col("doc_id").alias("_key"), F.col("toxic").cast("int"))
     picked = labels.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(training_rows)
     # At most training_rows keys and labels: small at any corpus size.
     rows = docs.join(F.broadcast(picked), docs[key] == F.col("_key")).select("_key", "toxic", F.col(text).alias("text"))
-    calibrating = F.crc32(F.col("_key").cast("string")) % 5 == 4
     distance = CompressionDistance(*typical_words(rows))
     sent = docs.sparkSession.sparkContext.broadcast(distance)
 
@@ -160,7 +126,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     def measures(texts: pa.Array) -> pa.Array:
         return pa.array([sent.value.measures(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    sample = rows.where(calibrating).select("_key", "toxic", measures("text").alias("x")).collect()
+    sample = rows.select("_key", "toxic", measures("text").alias("x")).collect()
     sample.sort(key=lambda r: (r._key, r.toxic, r.x))
     kinds = {r.toxic for r in sample}
     weights = logistic_fit(np.array([r.x for r in sample]), np.array([r.toxic for r in sample], float)) if len(kinds) == 2 else None
