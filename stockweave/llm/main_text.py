@@ -3,8 +3,8 @@
 Every piece of text has a tag path: the elements from the root down to it. Menus, notices and
 adverts have paths with many short pieces and little punctuation, articles have few paths
 that hold most sentences. Per path, the text length and the punctuation are related to the
-number of pieces, smoothed over the neighbouring paths in page order, and fused into one
-weight. The element that gathers most of the weight is the article.
+number of pieces and fused into one ratio, which is smoothed over the neighbouring pieces in
+page order. The paths whose weight is near that of most of the text are the article.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from functools import cached_property
 from html.parser import HTMLParser
-from statistics import fmean, pstdev
+from math import exp, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +38,9 @@ CLOSED_BY = {
 }
 #: An end tag or an implied end doesn't reach beyond these.
 BARRIERS = frozenset("article aside body div footer header html main nav section table td th ul ol".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: The least weight of an article's path, as a share of the mean over all characters of the page.
+LEAST_WEIGHT = 0.35
 PUNCTUATION = re.compile(r"[.,;:!?、。，？！]")
 
 
@@ -45,7 +48,7 @@ class Node:
     """An open element, with the elements from the root down to it."""
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool = False) -> None:
-        self.tag, self.parent, self.skipped, self.weight = tag, parent, skipped, 0.0
+        self.tag, self.parent, self.skipped = tag, parent, skipped
         self.path: tuple[Node, ...] = (*parent.path, self) if parent else (self,)
         self.name: str = f"{parent.name}/{tag}" if parent else tag
 
@@ -121,26 +124,27 @@ class PageReader(HTMLParser):
 
 
 def path_weights(blocks: list[Block]) -> dict[str, float]:
-    """The fused ratio of every tag path: characters and punctuation marks per piece of text."""
+    """The weight of every tag path: characters and punctuation marks per piece of text, fused and smoothed."""
     sums: dict[str, list[int]] = {}
     for block in blocks:
         total = sums.setdefault(block.node.name, [0, 0, 0])
         total[0] += len(block.text)
         total[1] += len(PUNCTUATION.findall(block.text))
         total[2] += 1
-    ratios = [(length / n, marks / n) for length, marks, n in sums.values()]
-    before, after = [ratios[0], *ratios], [*ratios[1:], ratios[-1]]
-    smooth = [[(a + 2 * b + c) / 4 for a, b, c in zip(*three)] for three in zip(before, ratios, after)]
-    return {name: length * (1 + marks) for name, (length, marks) in zip(sums, smooth)}
+    ratios = {name: log(length / n * (1 + marks / n)) / 2 for name, (length, marks, n) in sums.items()}
+    # Of logarithms, so that a menu beside a long paragraph stays light.
+    row = [ratios[block.node.name] for block in blocks]
+    smooth: dict[str, float] = dict.fromkeys(sums, 0.0)
+    for block, before, own, after in zip(blocks, [row[0], *row], row, [*row[1:], row[-1]]):
+        smooth[block.node.name] += (before + 2 * own + after) / 4
+    return {name: exp(total / sums[name][2]) for name, total in smooth.items()}
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if the page has none.
 
-    Paths whose weight is above a standard deviation below the mean count. From the root, the
-    search goes down as long as one element gathers most of the text of such paths; all text
-    that isn't marked as something else belongs to the article from there on, short
-    paragraphs and headings included.
+    A block belongs to the article if its path weighs enough, wherever it is on the page; so
+    short paragraphs stay with the long ones beside them. A heading belongs to what follows it.
     """
     reader = PageReader()
     reader.feed(html or "")
@@ -149,23 +153,14 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     weights = path_weights(blocks)
-    threshold = fmean(weights.values()) - pstdev(weights.values())
-    children: dict[Node, dict[Node, None]] = {}
-    for block in blocks:
-        path = block.node.path
-        for parent, node in zip(path, path[1:]):
-            children.setdefault(parent, {})[node] = None
-        if weights[block.node.name] >= threshold:
-            for node in path:
-                node.weight += len(block.text)
-    top = blocks[0].node.path[0]
-    while top in children:
-        best = max(children[top], key=lambda n: n.weight)
-        # A paragraph is no article: what holds the text itself stays with its neighbours.
-        if best.weight < 0.6 * top.weight or best.tag not in BARRIERS or top.tag in ("article", "main"):
-            break
-        top = best
-    return "\n".join(b.text for b in blocks if top in b.node.path)
+    least = LEAST_WEIGHT * sum(weights[b.node.name] * len(b.text) for b in blocks) / sum(len(b.text) for b in blocks)
+    kept, follows = [], False
+    for block in reversed(blocks):
+        if HEADINGS.isdisjoint(node.tag for node in block.node.path):
+            follows = weights[block.node.name] >= least
+        if follows:
+            kept.append(block.text)
+    return "\n".join(reversed(kept))
 
 
 def add_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
