@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold article text.
-SKIPPED = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object option script select "
-                    "style svg template textarea".split())
+#: Elements whose content is no running text.
+SKIPPED = frozenset("button canvas head iframe noscript object option script select style svg template textarea".split())
+#: Elements that seldom hold article text.
+FRAME = frozenset("aside dialog footer form menu nav".split())
+#: Of these, the ones that are never the article if the page names one outside them.
+BESIDE = frozenset("aside footer header menu nav".split())
 #: Elements inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Words in a class, id or role that speak against an element.
 MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
                   "masthead menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar "
                   "social sponsored subscribe toolbar widget complementary contentinfo".split())
@@ -39,18 +42,20 @@ CLOSED_BY = {
 #: An end tag or an implied end doesn't reach beyond these.
 BARRIERS = frozenset("article aside body div footer header html main nav section table td th ul ol".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: The least weight of an article's path, as a share of the mean over all characters of the page.
+#: The least weight of an article's path, as a share of the mean over all characters that nothing speaks against.
 LEAST_WEIGHT = 0.35
+#: What is left of a path's weight below an element that its tag or a mark speaks against.
+DOUBTED = 0.1
 PUNCTUATION = re.compile(r"[.,;:!?、。，？！]")
 
 
 class Node:
     """An open element, with the elements from the root down to it."""
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False) -> None:
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool = False, doubted: bool = False) -> None:
+        self.tag, self.parent, self.skipped, self.doubted, self.length = tag, parent, skipped, doubted, 0
         self.path: tuple[Node, ...] = (*parent.path, self) if parent else (self,)
-        self.name: str = f"{parent.name}/{tag}" if parent else tag
+        self.name: str = f"{parent.name}/{tag}{'?' * doubted}" if parent else tag
 
 
 class Block:
@@ -87,8 +92,8 @@ class PageReader(HTMLParser):
         marked = any(not MARKS.isdisjoint(re.split(r"[^a-z]+", (value or "").lower()))
                      for name, value in attrs if name in ("class", "id", "role"))
         header = tag == "header" and not any(n.tag in ("article", "main") for n in self.at.path)
-        skipped = self.at.skipped or tag in SKIPPED or header or marked and tag not in ("html", "body", "main", "article")
-        self.at = Node(tag, self.at, skipped)
+        doubted = tag in FRAME or header or marked and tag not in INLINE
+        self.at = Node(tag, self.at, self.at.skipped or tag in SKIPPED, doubted)
         self.broken |= tag not in INLINE
 
     def end_implied(self, tag: str) -> None:
@@ -145,6 +150,7 @@ def main_text(html: str | None) -> str:
 
     A block belongs to the article if its path weighs enough, wherever it is on the page; so
     short paragraphs stay with the long ones beside them. A heading belongs to what follows it.
+    Tags and names that are usual for side matter lower the weight, unless most text is there.
     """
     reader = PageReader()
     reader.feed(html or "")
@@ -152,12 +158,25 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in reader.blocks if b.text]
     if not blocks:
         return ""
-    weights = path_weights(blocks)
-    least = LEAST_WEIGHT * sum(weights[b.node.name] * len(b.text) for b in blocks) / sum(len(b.text) for b in blocks)
+    total = sum(len(b.text) for b in blocks)
+    for block in blocks:
+        for node in block.node.path:
+            node.length += len(block.text)
+    ratios = path_weights(blocks)
+    named = {n for b in blocks for n in b.node.path if n.tag in ("article", "main")}
+
+    def aside(node: Node) -> bool:
+        """What holds most of the text is no side matter, whatever its name; but a footer may outgrow a short article."""
+        return node.doubted and (2 * node.length <= total or node.tag in BESIDE and any(node not in n.path for n in named))
+
+    beside = [any(map(aside, b.node.path)) for b in blocks]
+    weights = [ratios[b.node.name] * (DOUBTED if doubted else 1) for b, doubted in zip(blocks, beside)]
+    usual = [(weight, len(b.text)) for weight, b, doubted in zip(weights, blocks, beside) if not doubted or all(beside)]
+    least = LEAST_WEIGHT * sum(weight * n for weight, n in usual) / sum(n for _, n in usual)
     kept, follows = [], False
-    for block in reversed(blocks):
+    for block, weight in zip(reversed(blocks), reversed(weights)):
         if HEADINGS.isdisjoint(node.tag for node in block.node.path):
-            follows = weights[block.node.name] >= least
+            follows = weight >= least
         if follows:
             kept.append(block.text)
     return "\n".join(reversed(kept))
