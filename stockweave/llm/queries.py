@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockweave.llm import tokens
 from stockweave.llm.decontamination import leaked_passages
+from stockweave.llm.filter_audit import text_filter_audit
 from stockweave.llm.language import add_language
 from stockweave.llm.licences import licence_lines
+from stockweave.llm.line_repeats import shared_line_report
 from stockweave.llm.main_text import add_main_text
 from stockweave.llm.near_copies import near_copy_groups
 from stockweave.llm.quality import quality_verdicts
 from stockweave.llm.repeats import repeat_report
 from stockweave.llm.secrets import secret_report
+from stockweave.llm.source_divergence import source_divergence
 from stockweave.llm.toxicity import toxicity_scores
 
 
@@ -76,3 +79,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut from every document the passages of 100 bytes or more that occur earlier in the corpus."""
     return repeat_report(documents(spark, folder))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell what each text filter removes from every source, for every order of the filters."""
+    return text_filter_audit(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the vocabularies of the sources of every language."""
+    return source_divergence(documents(spark, folder))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop from every document the long lines that five documents or more share."""
+    return shared_line_report(documents(spark, folder))
