@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockweave.llm.storage import saved
+from stockweave.llm.storage import join_side, saved
 
 #: Shares of terms are whole parts of this number; every term counts as seen SMOOTHING times more.
 PARTS = 1_000_000_000
@@ -153,15 +153,16 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, top: int = 50)
              .where(F.col("docs") >= least_documents).select("lang", "term", "lang_n", F.monotonically_increasing_id().alias("id")))
     terms = saved(terms)
     langs = terms.groupBy("lang").agg(F.count("*").alias("size"), F.sum("lang_n").alias("lang_total"))
-    langs = saved(langs.withColumn("lang_scale", F.col("lang_total") + SMOOTHING * F.col("size"))
-                  .withColumn("blocks", F.ceil(F.col("size") / BLOCK_TERMS).cast("int")))
+    # One row per language, and a language may hold most terms: joined without a shuffle if small enough.
+    langs = join_side(langs.withColumn("lang_scale", F.col("lang_total") + SMOOTHING * F.col("size"))
+                      .withColumn("blocks", F.ceil(F.col("size") / BLOCK_TERMS).cast("int")), 128)
     kept = saved(counts.drop("docs").join(terms, ["lang", "term"]))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = saved(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").select(
         "lang", "source", "lang_scale", F.coalesce("blocks", F.lit(1)).alias("blocks"),
         (F.coalesce("total", F.lit(0)) + SMOOTHING * F.coalesce("size", F.lit(0))).alias("scale")))
 
-    in_blocks = kept.join(langs.select("lang", "blocks"), "lang").select(
+    in_blocks = kept.join(langs, "lang").select(
         "lang", "source", "id", "n", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
     pairs = source_distances(groups.select("lang", "source", "scale", "blocks"), in_blocks)
     above = (kept.join(groups, ["lang", "source"])
