@@ -32,9 +32,12 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+#: A private key up to its END line or, where that is missing, up to the last line that can belong to it.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\\,:\s-]*?-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:[\s\\nr]{0,4}[A-Za-z0-9+/=]{32,}){0,500}(?:\s{1,4}[A-Za-z0-9+/=]+(?=\s*(?:\n|$)))?)")
 #: Credentials with a fixed format that the base rules would miss or cut short.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
