@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.storage import join_side
+from stockweave.llm.storage import join_side, saved
 
 #: Trigrams share this many counters.
 CELLS = 1 << 15
@@ -24,8 +24,8 @@ CELLS = 1 << 15
 EVIDENCE = 200.0
 #: Rows with the average mix that are added to each host, suffix and declared language.
 SMOOTHING = 20.0
-#: Declared languages with fewer training rows than this share of the commonest are not modelled.
-LEAST_SHARE = 0.01
+#: A declared language is modelled if as many rows declare it, however few that is of all rows.
+LEAST_ROWS = 20
 UNDETERMINED = "und"
 
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -62,13 +62,14 @@ class TextModel:
 
     def __init__(self, docs: DataFrame, text: str, declared: str, key: str, training_rows: int) -> None:
         labelled = docs.where(F.col(declared).isNotNull())
-        sizes = {r[0]: r[1] for r in labelled.groupBy(declared).count().collect()}
-        self.languages = sorted(k for k, n in sizes.items() if n >= LEAST_SHARE * max(sizes.values()))
-        # The same hash picks the rows in every run and on every cluster.
-        share = min(1.0, training_rows / max(1, sum(sizes.values())))
-        picked = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
+        sizes = {r[0]: r[1] for r in labelled.groupBy(declared).count().where(F.col("count") >= LEAST_ROWS).collect()}
+        self.languages = sorted(sizes)
+        # The same hash picks the rows in every run and on every cluster; each language gets as many as another.
+        shares = F.coalesce(*[F.when(F.col(declared) == name, min(1_000_000, 1_000_000 * training_rows // n))
+                              for name, n in sizes.items()], F.lit(0))
+        picked = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < shares)
         counts = np.full((len(self.languages), CELLS), 0.5)
-        for row in trigram_counts(picked.select(declared, text)).where(F.col("label").isin(self.languages)).collect():
+        for row in trigram_counts(picked.select(declared, text)).collect():
             counts[self.languages.index(row.label), row.cell] += row.n
         self.scores = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
@@ -88,18 +89,19 @@ class TextModel:
                 rows.append(((mean - mean.max()) * min(len(cells), EVIDENCE)).tolist())
             return pa.array(rows, pa.list_(pa.float64()))
 
-        return likelihoods(text)
+        # Spark copies deterministic functions into filters, and would run this one twice.
+        return likelihoods.asNondeterministic()(text)
 
 
 def add_language(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source",
-                 key: str = "doc_id", training_rows: int = 20_000) -> DataFrame:
+                 key: str = "doc_id", training_rows: int = 5_000) -> DataFrame:
     """Add ``language``, ``confidence`` (its posterior) and ``accepted``; all rows stay.
 
     A text without letters is undetermined (``und``) with confidence 0. A row is accepted if
     one language is likelier than all others together. Unknown hosts and missing
     declarations leave the decision to the other evidence; so does a declared language that
-    too few rows share. ``training_rows`` bounds the rows that train the text model; hosts,
-    suffixes and declarations are counted over all rows. Without any declared language there
+    too few rows share. ``training_rows`` bounds the rows of each language that train the text
+    model; hosts, suffixes and declarations are counted over all rows. Without any declared language there
     is nothing to learn from, and every text is undetermined.
     """
     model = TextModel(docs, text, declared, key, training_rows)
@@ -113,8 +115,8 @@ def add_language(docs: DataFrame, text: str = "text", declared: str = "lang", ho
 
     # By the text alone: how often does each host, suffix and declaration go with each language?
     by_text = F.element_at(names, F.array_position("_likely", F.lit(0.0)).cast("int"))
-    counted = (docs.select(*clues, likely).where("_likely is not null")
-               .groupBy("_host", "_declared", by_text.alias("language")).agg(F.count("*").alias("n")))
+    counted = saved(docs.select(*clues, likely).where("_likely is not null")
+                    .groupBy("_host", "_declared", by_text.alias("language")).agg(F.count("*").alias("n")))
     suffix = F.regexp_extract("_host", r"\.([^.:/]+)$", 1)
 
     def mix(by: Column) -> DataFrame:
