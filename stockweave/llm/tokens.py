@@ -10,12 +10,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from stockweave.llm.bpe_automaton import compile_automaton
+from stockweave.llm.bpe_automaton import Codec, compile_automaton
 
+#: Rows that are encoded at once.
+ROWS = 500
 DIGESTS = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
 
 
+def encoded(codec: Codec, texts: pa.Array) -> pa.ListArray:
+    ids, ends = array("i"), [0]
+    for text in texts:
+        ids.extend(codec.encode(text.as_py() or ""))
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
 class BpeColumns:
     """Column functions for one tokenizer.
 
@@ -28,11 +39,7 @@ class BpeColumns:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            codec, ids, ends = tables.value.codec, array("i"), [0]
-            for text in texts:
-                ids.extend(codec.encode(text.as_py() or ""))
-                ends.append(len(ids))
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            return encoded(tables.value.codec, texts)
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
@@ -71,9 +78,22 @@ def add_token_ids(docs: DataFrame, tokenizer_file: str, text: str = "text") -> D
     """Add ``token_ids`` to every row, or replace a column of that name.
 
     Rows are neither dropped nor merged, so repeated and null rows come out as often as they
-    went in.
+    went in. They leave the task in small batches: the ids of many long texts never lie in
+    memory together.
     """
-    return docs.withColumn("token_ids", BpeColumns(docs.sparkSession, tokenizer_file).encode(docs[text]))
+    tables = docs.sparkSession.sparkContext.broadcast(compile_automaton(Path(tokenizer_file).read_text("utf-8")))
+    kept = [c for c in docs.columns if c != "token_ids"]
+    at_text = kept.index(text)
+
+    def encode(batches):
+        codec = tables.value.codec
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(at, ROWS)
+                yield pa.RecordBatch.from_arrays([*rows.columns, encoded(codec, rows.column(at_text))], [*kept, "token_ids"])
+
+    docs = docs.select(kept)
+    return docs.mapInArrow(encode, StructType([*docs.schema, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
