@@ -94,14 +94,18 @@ def build_panel(current: DataFrame, news: DataFrame, macro: DataFrame) -> DataFr
     return panel.select("symbol", "date", *BAR_VALUES, "sentiment_score", "news_count", *MACRO_COLUMNS)
 
 
+def next_rows(current: DataFrame) -> DataFrame:
+    """Each bar with the date, close and direction of the symbol's next row, NULL on its last one."""
+    out = current.select("symbol", "date", "close", F.lead("date").over(by_date()).alias("next_date"),
+                         F.lead("close").over(by_date()).alias("next_close"))
+    label = (F.when(F.col("next_date").isNull(), F.lit(None))
+             .when(F.col("next_close") >= F.col("close"), F.lit(1)).otherwise(F.lit(-1)).cast("long"))
+    return out.withColumn("next_direction", label)
+
+
 def forward_direction_labels(current: DataFrame) -> DataFrame:
     """Next-row direction: 1 if the next close >= this close, -1 otherwise, NULL on the last row."""
-    nxt = F.lead("close").over(by_date())
-    is_last = F.lead("date").over(by_date()).isNull()
-    out = current.select("symbol", "date", "close", nxt.alias("next_close"), is_last.alias("_last"))
-    label = (F.when(F.col("_last"), F.lit(None))
-             .when(F.col("next_close") >= F.col("close"), F.lit(1)).otherwise(F.lit(-1)).cast("long"))
-    return out.select("symbol", "date", "close", "next_close", label.alias("next_direction"))
+    return next_rows(current).select("symbol", "date", "close", "next_close", "next_direction")
 
 
 def latest_rows(df: DataFrame, n: int = 7, rank_col: str = "rank") -> DataFrame:

@@ -2,15 +2,15 @@
 
 A model row is ``(symbol, features array<string>, means array<double>,
 scales array<double>, coefficients array<double>, intercept double)``. The
-logit z = intercept + sum_i coef_i * (x_i - mean_i) / scale_i, where a NULL
-input adds 0, is evaluated per row with higher-order array functions over a
-name -> value map of the row's candidate inputs, so models with different
-input lists can share one pass and nothing leaves the JVM.
+logit is z = intercept + sum_i coef_i * (x_i - mean_i) / scale_i, where a NULL
+input adds 0. Each model's terms are put in the order of the row's inputs once,
+before the join, so a row is scored by one pass over two arrays, models with
+different input lists can share it, and nothing leaves the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +28,17 @@ MODEL_SCHEMA = T.StructType([
 PROB_ARRAY = T.ArrayType(T.StructType([T.StructField("label", T.LongType()), T.StructField("prob", T.DoubleType())]))
 
 
+def standin_probability(rsi: Column) -> Column:
+    """A fixed probability of a rise that follows from the RSI alone."""
+    return 1.0 / (1.0 + F.exp(-(rsi - 50.0) / 10.0))
+
+
 def standin_scores(features: DataFrame) -> DataFrame:
     """A fixed RSI-based probability, prob_up = 1 / (1 + exp(-(rsi - 50) / 10)), on rows with an RSI.
 
     It stands in for a fitted model so that the diagnostics can be checked exactly.
     """
-    prob = 1.0 / (1.0 + F.exp(-(F.col("rsi") - 50.0) / 10.0))
+    prob = standin_probability(F.col("rsi"))
     return (features.filter(F.col("rsi").isNotNull())
             .select("symbol", "date", F.col("price_direction").alias("actual"), prob.alias("prob_up"))
             .withColumn("predicted", F.when(F.col("prob_up") >= 0.5, F.lit(1)).otherwise(F.lit(-1)).cast("long")))
@@ -50,18 +55,21 @@ def fixed_models(symbols: DataFrame, features: list[str], means: list[float], sc
         F.lit(float(intercept)).alias("intercept"))
 
 
-def logit(values=None):
-    """Column: the model logit for a row joined with its model's columns."""
-    names = values or MODEL_FEATURES
-    vals = F.map_from_arrays(F.array(*[F.lit(n) for n in names]),
-                             F.array(*[F.col(n).cast("double") for n in names]))
-    idx = F.sequence(F.lit(0), F.size("features") - 1)
+def model_terms(names: list[str]) -> Column:
+    """A model's (coefficient, mean, scale) for each of ``names``, null for inputs that it lacks."""
+    def term(name: str) -> Column:
+        at = F.array_position("features", name).cast("int") - 1
+        return F.struct(*(F.get(values, at).alias(field) for values, field in (
+            ("coefficients", "coefficient"), ("means", "mean"), ("scales", "scale"))))
+
+    return F.array(*map(term, names))
 
-    def term(i):
-        x = F.element_at(vals, F.col("features")[i])
-        return F.coalesce(F.col("coefficients")[i] * (x - F.col("means")[i]) / F.col("scales")[i], F.lit(0.0))
 
-    return F.col("intercept") + F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + term(i))
+def logit(names: list[str]) -> Column:
+    """The model logit of a row that has been joined with its model's ``terms`` and ``intercept``."""
+    values = F.array(*(F.col(n).cast("double") for n in names))
+    added = F.zip_with(values, F.col("terms"), lambda x, t: F.coalesce(t["coefficient"] * (x - t["mean"]) / t["scale"], F.lit(0.0)))
+    return F.aggregate(added, F.col("intercept"), lambda total, x: total + x)
 
 
 def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5, keys=("symbol",)) -> DataFrame:
@@ -73,8 +81,7 @@ def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5, key
     """
     keys = list(keys)
     present = [c for c in MODEL_FEATURES if c in rows.columns]
-    joined = rows.join(models.select(*keys, "features", "means", "scales", "coefficients", "intercept"),
-                       keys, "inner")
+    joined = rows.join(models.select(*keys, model_terms(present).alias("terms"), "intercept"), keys, "inner")
     z = logit(present)
     scored = joined.withColumn("prob_up", 1.0 / (1.0 + F.exp(-z)))
     up = F.col("prob_up") >= threshold
@@ -85,7 +92,7 @@ def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5, key
             F.struct(F.lit(-1).cast("long").alias("label"), (1 - F.col("prob_up")).alias("prob"))),
         "predicted_prob": F.when(up, F.col("prob_up")).otherwise(1 - F.col("prob_up")),
     })
-    return scored.drop("features", "means", "scales", "coefficients", "intercept")
+    return scored.drop("terms", "intercept")
 
 
 def empty_models(spark: SparkSession) -> DataFrame:

@@ -17,8 +17,10 @@ from stockweave.functions.columns import week_after
 from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators import scoring as SC
+from stockweave.operators.drift import feature_drift
+from stockweave.operators.drift import sentiment_lead_lag as lead_lag
 from stockweave.operators.features import latest_rows
-from stockweave.plans.market import FEATURES_CTE, load_features
+from stockweave.plans.market import FEATURES_CTE, load_current_bars, load_daily_sentiment, load_features
 from stockweave.session import work_dir
 from stockweave.sinks.tables import replace_table
 from stockweave.sources import tables as src
@@ -99,6 +101,16 @@ def tuned_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.tuned_threshold_report(ev, E.youden_thresholds(E.roc_curve(ev)))
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and model input, how far its values since the hold-out window are from those of the training rows."""
+    return feature_drift(load_features(spark, data_dir))
+
+
+def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the correlation of news sentiment with returns up to five rows before and after."""
+    return lead_lag(load_current_bars(spark, data_dir), load_daily_sentiment(spark, data_dir))
+
+
 def weekly_vote(scored: DataFrame, symbols: DataFrame, run_date, prediction: str = "predicted") -> DataFrame:
     """Majority vote over each symbol's 7 latest scored rows, for every symbol in ``symbols``.
 
@@ -310,3 +322,28 @@ SELECT symbol, date, prob_up, CAST(CASE WHEN prob_up >= 0.5 THEN 1 ELSE -1 END A
          AS predicted_price_direction_probs,
        CASE WHEN prob_up >= 0.5 THEN prob_up ELSE 1 - prob_up END AS predicted_prob
 FROM p"""
+
+FEATURE_DRIFT_SQL = "WITH" + FEATURES_CTE + """,
+long AS (SELECT f.symbol, f.date <= DATE '2025-01-30' AS train, x.feature, x.v FROM features AS f, LATERAL (VALUES """ + ", ".join(
+    f"('{n}', CAST(f.{n} AS DOUBLE))" for n in _MODEL_INPUTS) + """) AS x(feature, v)
+         WHERE f.date <= DATE '2025-01-30' OR f.date > DATE '2025-02-28'),
+totals AS (SELECT symbol, feature, count(v) FILTER (WHERE train) AS train_values, count(v) FILTER (WHERE NOT train) AS recent_values,
+                  avg(v) FILTER (WHERE train) AS train_mean, avg(v) FILTER (WHERE NOT train) AS recent_mean
+           FROM long GROUP BY symbol, feature HAVING count(DISTINCT train) = 2),
+running AS (SELECT symbol, feature, count(*) FILTER (WHERE train) OVER w AS a, count(*) FILTER (WHERE NOT train) OVER w AS b
+            FROM long WHERE v IS NOT NULL WINDOW w AS (PARTITION BY symbol, feature ORDER BY v))
+SELECT t.*, max(abs(a / nullif(train_values, 0) - b / nullif(recent_values, 0))) AS distance
+FROM totals AS t LEFT JOIN running USING (symbol, feature) GROUP BY ALL"""
+
+SENTIMENT_LEAD_LAG_SQL = "WITH" + FEATURES_CTE + """,
+numbered AS (
+  SELECT c.symbol, row_number() OVER w AS n, s.sentiment_score AS score, c.close / nullif(lag(c.close) OVER w, 0) - 1 AS change
+  FROM current_bars AS c LEFT JOIN daily_sentiment AS s USING (symbol, date) WINDOW w AS (PARTITION BY c.symbol ORDER BY c.date)),
+pairs AS (
+  SELECT a.symbol, CAST(lags.lag AS INTEGER) AS lag, a.score, b.change
+  FROM numbered AS a CROSS JOIN range(-5, 6) AS lags(lag)
+  LEFT JOIN numbered AS b ON b.symbol = a.symbol AND b.n = a.n + lags.lag AND a.score IS NOT NULL AND b.change IS NOT NULL)
+SELECT symbol, lag, count(change) AS pairs,
+       CASE WHEN count(DISTINCT change) > 1 AND count(DISTINCT score) FILTER (WHERE change IS NOT NULL) > 1
+            THEN corr(score, change) END AS correlation
+FROM pairs GROUP BY symbol, lag"""

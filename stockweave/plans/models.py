@@ -9,14 +9,19 @@ forecasting skill; ``forward_direction_labels`` gives a next-day label.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
+from stockweave.operators import pooled as PL
 from stockweave.operators import scoring as SC
 from stockweave.operators import walk_forward as WF
-from stockweave.operators.features import build_features, build_panel, forward_direction_labels, latest_rows
+from stockweave.operators.bars import current_bars
+from stockweave.operators.features import (
+    SIGNAL_COLUMNS, build_features, build_panel, forward_direction_labels, latest_rows, next_rows)
 from stockweave.plans.diagnostics import ROLLING_THRESHOLD, weekly_vote
 from stockweave.plans.market import load_current_bars, load_daily_sentiment, load_features
 from stockweave.session import work_dir
@@ -35,9 +40,78 @@ def fit_direction_logit_l2(spark: SparkSession, data_dir: str, train_end: str =
 
 def train_direction_models(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END,
                            target: str | None = None) -> DataFrame:
-    """Train and store one model per symbol (replacing each symbol's stored model)."""
+    """Train and store one model per symbol (replacing each symbol's stored model), with its training cut-off."""
     models = MD.train_models(load_features(spark, data_dir), train_end)
-    return MD.save_models(models, target or work_dir(spark, "direction_models"))
+    stored = MD.save_models(models.withColumn("train_end", F.lit(train_end).cast("date")),
+                            target or work_dir(spark, "direction_models"))
+    return stored.drop("train_end")
+
+
+def retrain_selected_models(spark: SparkSession, data_dir: str, models_dir: str, symbols: Sequence[str] = ("ZQX",),
+                            train_end: str = "2026-12-31") -> DataFrame:
+    """Retrain the stored models of some symbols on all their rows up to ``train_end``.
+
+    Only these symbols' bars are read, and only their part of the model table is replaced;
+    every other model keeps its values to the last bit. A symbol without rows keeps its model.
+    Returns the whole table; ``retrained`` marks the models of this run.
+    """
+    chosen = F.col("symbol").isin(*set(symbols))
+    features = build_features(current_bars(src.bar_history(spark, data_dir).where(chosen)), load_daily_sentiment(spark, data_dir))
+    trained = MD.train_models(features, train_end).withColumn("train_end", F.lit(train_end).cast("date")).checkpoint()
+    if not trained.isEmpty():
+        MD.save_models(trained, models_dir)
+    marks = trained.select("symbol", F.lit(True).alias("retrained"))
+    return MD.load_models(spark, models_dir).join(marks, "symbol", "left").select(
+        "symbol", "train_end", F.coalesce("retrained", F.lit(False)).alias("retrained"), "n_train", "n_up", "n_down",
+        "coefficients", "intercept")
+
+
+def forecast_from_stored_models(spark: SparkSession, data_dir: str, models_dir: str, run_date: str = "2027-01-01",
+                                out_dir: str | None = None) -> DataFrame:
+    """Publish the weekly calls from stored models; nothing is trained.
+
+    Each watchlist symbol's latest seven feature rows are scored and vote on its call. A
+    symbol without a model or rows is called down, with no scored rows.
+    """
+    out = out_dir or work_dir(spark, "stored_model_calls")
+    latest = latest_rows(load_features(spark, data_dir), 7).drop("rank")
+    scored = replace_table(SC.apply_models(latest, MD.load_models(spark, models_dir)).select(
+        "symbol", "date", "prob_up", "predicted_price_direction"), f"{out}/weekly_predictions")
+    summary = scored.groupBy("symbol").agg(F.count("*").alias("scored_rows"), F.avg("prob_up").alias("mean_prob_up"))
+    calls = weekly_vote(scored, src.watchlist(spark, data_dir), run_date, "predicted_price_direction")
+    return replace_table(calls.join(summary, "symbol", "left").select(
+        "symbol", F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"), "mean_prob_up", "predicted_weekly_direction",
+        "direction_label", "start_date", "end_date"), f"{out}/published_calls")
+
+
+#: Inputs that mean the same for every symbol: none depends on the level of its price.
+POOLED_INPUTS = ["rsi", "stochastic_k", "stochastic_d", "trend_3_day", "sentiment_score", "news_count", *SIGNAL_COLUMNS]
+
+
+def train_pooled_model(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END, eval_end: str = MD.EVAL_END,
+                       target: str | None = None) -> DataFrame:
+    """Train one next-day model across all symbols, store it, and compare it with each symbol's own.
+
+    Training rows end with their next row at ``train_end``, so no label looks beyond it. The
+    log losses are taken over the rows after it, up to ``eval_end``.
+    """
+    current = load_current_bars(spark, data_dir).checkpoint()
+    features = build_features(current, load_daily_sentiment(spark, data_dir)).select("symbol", "date", *POOLED_INPUTS)
+    rows = (features.join(next_rows(current).drop("close", "next_close"), ["symbol", "date"])
+            .where("next_direction is not null").withColumn("actual", F.col("next_direction")).checkpoint())
+    train = rows.where(F.col("next_date") <= F.lit(train_end).cast("date"))
+    test = E.in_window(rows, train_end, eval_end).withColumn("pool", F.lit(0))
+    pooled = replace_table(PL.train_pooled_model(train, POOLED_INPUTS, "next_direction"), target or work_dir(spark, "pooled_model"))
+    own = MD.train_models(train, None, names=POOLED_INPUTS, label="next_direction").checkpoint()
+
+    def losses(models: DataFrame, key: str, name: str) -> DataFrame:
+        return E.classification_metrics(SC.apply_models(test, models, keys=(key,))).select("symbol", F.col("log_loss").alias(name))
+
+    counts = test.groupBy("symbol").agg(F.count("*").alias("test_rows"))
+    return (counts.join(train.groupBy("symbol").agg(F.count("*").alias("train_rows")), "symbol", "left")
+            .join(losses(pooled.withColumn("pool", F.lit(0)), "pool", "pooled_log_loss"), "symbol", "left")
+            .join(losses(own, "symbol", "own_log_loss"), "symbol", "left")
+            .select("symbol", F.coalesce("train_rows", F.lit(0)).alias("train_rows"), "test_rows", "pooled_log_loss", "own_log_loss"))
 
 
 def _scored(features: DataFrame, models: DataFrame) -> DataFrame:
@@ -45,11 +119,17 @@ def _scored(features: DataFrame, models: DataFrame) -> DataFrame:
     return s.withColumn("actual", F.col("price_direction"))
 
 
-def _holdout(spark, data_dir, train_end=MD.TRAIN_END, eval_end=MD.EVAL_END):
-    feats = load_features(spark, data_dir).persist()
-    models = MD.train_models(feats, train_end).checkpoint(eager=True)
-    ev = E.in_window(_scored(feats, models), train_end, eval_end)
-    return feats, models, ev
+def _models(spark: SparkSession, features: DataFrame, models_dir: str | None) -> DataFrame:
+    """The stored models of ``models_dir``, or newly trained ones without it."""
+    return MD.load_models(spark, models_dir) if models_dir else MD.train_models(features).checkpoint()
+
+
+def _holdout(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    """The scored hold-out rows."""
+    features = load_features(spark, data_dir)
+    if not models_dir:
+        features = features.checkpoint()
+    return _scored(E.in_window(features, MD.TRAIN_END, MD.EVAL_END), _models(spark, features, models_dir))
 
 
 def evaluation_record(scored_eval: DataFrame, evaluation_time=None) -> DataFrame:
@@ -61,16 +141,15 @@ def evaluation_record(scored_eval: DataFrame, evaluation_time=None) -> DataFrame
                     "log_loss", "roc_auc")
 
 
-def holdout_evaluation_record(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Train the models, score the hold-out split and write the evaluation record table."""
-    _, _, ev = _holdout(spark, data_dir)
-    return replace_table(evaluation_record(ev), target or work_dir(spark, "evaluation_records"))
+def holdout_evaluation_record(spark: SparkSession, data_dir: str, target: str | None = None,
+                              models_dir: str | None = None) -> DataFrame:
+    """Score the hold-out split and write the evaluation record table; trains the models unless given stored ones."""
+    return replace_table(evaluation_record(_holdout(spark, data_dir, models_dir)), target or work_dir(spark, "evaluation_records"))
 
 
-def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tuned threshold, metrics at it and confusion counts of the trained models, on the hold-out window."""
-    _, _, ev = _holdout(spark, data_dir)
-    return model_report_from_scores(ev.select("symbol", "date", "actual", "prob_up"))
+def model_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Tuned threshold, metrics at it and confusion counts on the hold-out window, of stored or newly trained models."""
+    return model_report_from_scores(_holdout(spark, data_dir, models_dir).select("symbol", "date", "actual", "prob_up"))
 
 
 def model_report_from_scores(ev: DataFrame) -> DataFrame:
@@ -85,11 +164,11 @@ def model_report_from_scores(ev: DataFrame) -> DataFrame:
         "symbol", "threshold", "rows", "accuracy", "precision", "recall", "roc_auc", "predicted_up", "predicted_down")
 
 
-def fitted_rolling_evaluation(spark: SparkSession, data_dir: str, threshold: float = ROLLING_THRESHOLD) -> DataFrame:
-    """Rolling fold evaluation of the trained models, without refitting."""
-    feats = load_features(spark, data_dir).persist()
-    models = MD.train_models(feats).checkpoint(eager=True)
-    return E.rolling_evaluate(_scored(feats, models), src.eval_folds(spark, data_dir), threshold)
+def fitted_rolling_evaluation(spark: SparkSession, data_dir: str, threshold: float = ROLLING_THRESHOLD,
+                              models_dir: str | None = None) -> DataFrame:
+    """Rolling fold evaluation of stored or newly trained models, without refitting."""
+    features = load_features(spark, data_dir).checkpoint()
+    return E.rolling_evaluate(_scored(features, _models(spark, features, models_dir)), src.eval_folds(spark, data_dir), threshold)
 
 
 def weekly_forecast(spark: SparkSession, data_dir: str, run_date: str = "2027-01-01",

@@ -1,6 +1,7 @@
 """Streaming loads: arbitrary file order and batching, restart from checkpoint,
 and agreement with the batch jobs over the whole table."""
 
+import datetime
 import os
 
 import pytest
@@ -14,6 +15,7 @@ from stockweave.plans import market as M
 from stockweave.plans import quality as Q
 from stockweave.plans import streams as S
 from stockweave.streaming import loaders as L
+from stockweave.streaming.alerts import stream_signal_alerts
 
 
 def land(spark, src_path, schema, landing, n_files, seed):
@@ -120,3 +122,25 @@ def test_one_bar_with_very_many_versions(spark, scratch):
         versions.write.parquet(f"{scratch}/log/{part}")
     row = L.stream_current_bars(spark, f"{scratch}/log/*/*.parquet", f"{scratch}/out").collect()
     assert [(r.versions, r.volume) for r in row] == [(100_000, 99_999)]
+
+
+def test_alerts_follow_late_and_corrected_bars_across_restarts(spark, scratch):
+    d, got = run_in_two_phases(spark, scratch, "bar_history", schemas.BAR_HISTORY, stream_signal_alerts)
+    assert_same(got, run_sql(d, S.STREAM_SIGNAL_ALERTS_SQL), key=["symbol", "date", "signal"])
+
+
+def test_a_corrected_bar_withdraws_its_alert_and_the_next_one(spark, scratch):
+    def land_bar(day, rsi, loaded):
+        row = {"symbol": "A", "date": datetime.date(2026, 1, day), "rsi": rsi, "loaded_at": datetime.datetime(2026, 2, loaded)}
+        rows = spark.createDataFrame([tuple(row.get(f.name) for f in schemas.BAR_HISTORY)], schemas.BAR_HISTORY)
+        rows.write.mode("append").parquet(f"{scratch}/log")
+        found = stream_signal_alerts(spark, f"{scratch}/log", f"{scratch}/out")
+        return {(r.date.day, r.previous_value, r.value) for r in found.collect()}
+
+    assert land_bar(5, 50.0, 1) == set()
+    assert land_bar(7, 80.0, 1) == {(7, 0, 1)}
+    assert land_bar(6, 80.0, 2) == {(6, 0, 1)}
+    assert land_bar(6, 20.0, 3) == {(6, 0, -1), (7, -1, 1)}
+    assert land_bar(6, 90.0, 1) == {(6, 0, -1), (7, -1, 1)}
+    assert land_bar(7, 10.0, 4) == {(6, 0, -1)}
+    assert land_bar(6, None, 5) == {(7, 0, -1)}
