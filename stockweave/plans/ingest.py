@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockweave import schemas
 from stockweave.functions.columns import utc_date
 from stockweave.session import work_dir
-from stockweave.sinks.tables import append_absent, replace_table
+from stockweave.sinks.tables import append_absent, replace_table, table_exists
 from stockweave.sources import bar_payloads as BP
 from stockweave.sources import macro_payloads as MP
 from stockweave.sources import sentiment_payloads as SP
@@ -79,6 +79,25 @@ def ingest_bar_payloads(spark: SparkSession, data_dir: str, run_date: str = "202
                        f"{out}/bar_quarantine", f"{out}/bar_load_report")
 
 
+def load_full_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the days of landed whole histories that the bar table lacks, for new symbols and holes of known ones.
+
+    The table is the stored bar log together with what earlier runs added under ``out_dir``;
+    stored days never change. Failing payloads go to the quarantine table, and the load report
+    counts the days found and added per symbol. Returns the rows added by this run.
+    """
+    out = out_dir or work_dir(spark, "history_load")
+    payloads = src.read_table(spark, data_dir, "history_payloads")
+    found = candidate_bars(payloads, None, backfill=True).withColumn("loaded_at", F.current_timestamp()).checkpoint()
+    replace_table(BP.quarantine(payloads), f"{out}/bar_quarantine")
+    # Only the log of symbols with a landed history is compared.
+    symbols = found.select("symbol").distinct()
+    stored = src.bar_history(spark, data_dir).select(*BAR_KEY).join(symbols, "symbol", "left_semi")
+    added = append_absent(found.join(stored, BAR_KEY, "left_anti"), f"{out}/bars", BAR_KEY, BAR_SCHEMA, prune_on="date")
+    replace_table(load_report(found, added, "symbol"), f"{out}/bar_load_report")
+    return added
+
+
 def quarantine_bar_payloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Landed bar payloads that cannot be loaded, with the first failing field and the reason,
     written as the quarantine table."""
@@ -227,6 +246,73 @@ def daily_ingest_run(spark: SparkSession, data_dir: str, run_date: str = "2027-0
     return replace_table(df, f"{out}/load_reports")
 
 
+# ------------------------------------------------------------------ missed runs
+
+def macro_of_runs(payloads: DataFrame, first_run: str, last_run: str) -> DataFrame:
+    """What the macro load of every run date finds: (run_date, date, series...).
+
+    A series' fetch serves the runs from its own day until the next fetch.
+    """
+    day = utc_date("fetched_at")
+    following = F.lead(day).over(Window.partitionBy("indicator").orderBy("fetched_at", "payload_id"))
+    serves_from = F.greatest(day, F.lit(first_run).cast("date"))
+    serves_to = F.least(F.date_sub(following, 1), F.lit(last_run).cast("date"))
+    served = (payloads.select("payload_id", serves_from.alias("start"), serves_to.alias("end")).where("start <= end")
+              .select("payload_id", F.explode(F.sequence("start", "end")).alias("run_date")))
+    return MP.wide_merge(MP.latest_observations(MP.unnest(payloads)).join(served, "payload_id"), ("run_date", "date"))
+
+
+def catch_up_runs(spark: SparkSession, data_dir: str, first_run: str = "2026-12-14", last_run: str = "2027-01-03",
+                  out_dir: str | None = None) -> DataFrame:
+    """Make up for every daily run from ``first_run`` to ``last_run`` in one go, as if each had run on its day.
+
+    Each key goes to the first run that would have stored it, so the payloads are read once and
+    not once per day. Returns and writes one report row per run and source, empty runs
+    included. A second run on the same ``out_dir`` loads nothing.
+    """
+    out = out_dir or work_dir(spark, "catch_up")
+    first, last = (F.lit(day).cast("date") for day in (first_run, last_run))
+    runs = spark.range(1).select(F.explode(F.sequence(first, last)).alias("run_date"))
+
+    def in_period(rows: DataFrame, run_date: Column) -> DataFrame:
+        return rows.withColumn("run_date", run_date).where(F.col("run_date").between(first, last))
+
+    def per_run(rows: DataFrame, count: str) -> DataFrame:
+        return rows.groupBy("run_date").agg(F.count("*").alias(count))
+
+    # A day's bars belong to the run of the next day.
+    payloads = src.bar_payloads(spark, data_dir)
+    found = in_period(candidate_bars(payloads, None, backfill=True), F.date_add("date", 1)).drop("run_date")
+    bars = append_absent(found.withColumn("loaded_at", F.current_timestamp()), f"{out}/bars", BAR_KEY, BAR_SCHEMA, prune_on="date")
+    bars = bars.withColumn("run_date", F.date_add("date", 1))
+    bad_bars = in_period(BP.quarantine(payloads), utc_date("fetched_at"))
+
+    responses = in_period(src.sentiment_payloads(spark, data_dir), F.date_add("requested_to", 1))
+    records = SP.flatten(responses).where("in_request and date is not null").join(
+        responses.select("payload_id", "run_date"), "payload_id")
+    values = ["fetched_at", "payload_id", "position", "news_count", "sentiment_score"]
+    # The earliest run wins; within it, the latest response.
+    best = records.groupBy("ticker", "date").agg(F.max(F.struct(F.datediff(last, "run_date").alias("age"), *values)).alias("b"))
+    best = best.select("ticker", "date", "b.news_count", "b.sentiment_score", F.date_sub(last, F.col("b.age")).alias("run_date")).checkpoint()
+    sentiment = append_absent(best, f"{out}/sentiment", SENTIMENT_KEY, SENTIMENT_SCHEMA, prune_on="date").join(
+        best.select(*SENTIMENT_KEY, "run_date"), SENTIMENT_KEY)
+    bad_responses = SP.with_status(responses).where("status = 'error'")
+
+    if not table_exists(spark, f"{out}/macro_indicators"):
+        _seed_macro_table(spark, data_dir, f"{out}/macro_indicators")
+    macro = macro_of_runs(src.macro_payloads(spark, data_dir), first_run, last_run)
+    macro = macro.withColumn("first", F.min("run_date").over(Window.partitionBy("date"))).where("run_date = first").checkpoint()
+    added = append_absent(macro, f"{out}/macro_indicators", ["date"], schemas.MACRO_INDICATORS, prune_on="date")
+    macro = macro.join(added.select("date").distinct(), "date", "left_semi")
+
+    report = None
+    for source, loaded, rejected in (("bars", bars, bad_bars), ("sentiment", sentiment, bad_responses), ("macro", macro, macro.limit(0))):
+        part = (runs.join(per_run(loaded, "rows_loaded"), "run_date", "left").join(per_run(rejected, "rejected"), "run_date", "left")
+                .select("run_date", F.lit(source).alias("source"), "rows_loaded", "rejected"))
+        report = part if report is None else report.union(part)
+    return replace_table(report.na.fill(0), f"{out}/load_reports")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the deterministic decoders and loads.
 # ---------------------------------------------------------------------------

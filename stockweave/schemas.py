@@ -65,6 +65,7 @@ EVAL_FOLDS = T.StructType([
 TABLES = {
     "bar_history": BAR_HISTORY,
     "bar_payloads": BAR_PAYLOADS,
+    "history_payloads": BAR_PAYLOADS,
     "news_sentiment": NEWS_SENTIMENT,
     "sentiment_payloads": SENTIMENT_PAYLOADS,
     "macro_payloads": MACRO_PAYLOADS,

@@ -13,6 +13,9 @@ failing field and the reason.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,34 +86,44 @@ def quarantine(payloads: DataFrame) -> DataFrame:
             .filter(F.col("field").isNotNull()))
 
 
-def _entries(payloads: DataFrame, fields: list[str], usable: Column) -> DataFrame:
-    """Long rows (payload_id, symbol, fetched_at, frame, name, _key, value) of the usable payloads.
+def _last_of_each_day(rows: Column) -> Column:
+    """Of sorted rows with a ``day``, the last one of every day."""
+    following = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0)))
+    kept = F.zip_with(rows, following, lambda row, after: F.when(after.isNull() | ~row["day"].eqNullSafe(after["day"]), row))
+    return F.filter(kept, lambda row: row.isNotNull())
+
 
-    Every frame column is read once from end to end, so the work grows with the days that a
+def _days(payloads: DataFrame, fields: list[str], usable: Column) -> DataFrame:
+    """One row per usable payload and day (in UTC) of any of its frames, with a struct (day, here, value) per stored column.
+
+    The frames are aligned inside their row, without a shuffle: every column gets a blank entry
+    for each day that any column has, is sorted, and keeps the last entry of each day. All
+    columns then hold the same days in the same order. The work grows with the days that a
     payload spans, not with their square.
     """
-    columns = F.array(*[F.struct(F.lit(k).alias("frame"), F.lit(name).alias("name"), F.col(f"{f}__{name}").alias("days"))
-                        for k, f in enumerate(fields) for name in FRAMES[f].values()])
-    rows = parsed(payloads).filter(usable).select("payload_id", "symbol", "fetched_at", F.explode(columns).alias("c"))
-    return rows.select("payload_id", "symbol", "fetched_at", "c.frame", "c.name", F.explode("c.days").alias("_key", "value"))
+    names = {name: f"{f}__{name}" for f in fields for name in FRAMES[f].values()}
 
+    def entry(day: Column, here: bool, value: Column) -> Column:
+        return F.struct(day.alias("day"), F.lit(here).alias("here"), value.alias("value"))
 
-def _wide(fields: list[str]) -> list[Column]:
-    """One aggregate per stored column."""
-    out = []
-    for f in fields:
-        for name in FRAMES[f].values():
-            value = F.max(F.when(F.col("name") == name, F.col("value")))
-            out.append((value.cast("long") if name == "volume" else value).alias(name))
-    return out
+    rows = parsed(payloads).filter(usable).select("payload_id", "symbol", "fetched_at", *(
+        F.transform(F.map_entries(column), lambda e: entry(date_of_epoch_millis(e["key"]), True, e["value"])).alias(name)
+        for name, column in names.items()))
+    days = F.array_distinct(F.flatten(F.array(*(F.col(f"{name}.day") for name in names))))
+    rows = rows.withColumn("blanks", F.transform(days, lambda day: entry(day, False, F.lit(None).cast("double"))))
+    aligned = rows.select("payload_id", "symbol", "fetched_at", *(F.sort_array(F.concat(name, "blanks")).alias(name) for name in names))
+    return aligned.select("payload_id", "symbol", "fetched_at", F.inline(F.arrays_zip(
+        *(_last_of_each_day(F.col(name)).alias(name) for name in names))))
+
+
+def _values(fields: list[str]) -> list[Column]:
+    names = [name for f in fields for name in FRAMES[f].values()]
+    return [F.col(f"{name}.value").cast("long" if name == "volume" else "double").alias(name) for name in names]
 
 
 def decode_price_frames(payloads: DataFrame) -> DataFrame:
-    """One row per payload with a usable price field and day key in any price column."""
-    rows = _entries(payloads, ["price"], F.col("price_ok"))
-    return (rows.groupBy("payload_id", "symbol", "_key").agg(*_wide(["price"]))
-            .withColumn("date", date_of_epoch_millis("_key"))
-            .select("payload_id", "symbol", "date", *FRAMES["price"].values()))
+    """One row per payload with a usable price field and day in any price column."""
+    return _days(payloads, ["price"], F.col("price_ok")).select("payload_id", "symbol", F.col("open.day").alias("date"), *_values(["price"]))
 
 
 def decode_indicator_frames(payloads: DataFrame) -> DataFrame:
@@ -129,10 +142,7 @@ def decode_indicator_frames(payloads: DataFrame) -> DataFrame:
 def decode_good_bars(payloads: DataFrame) -> DataFrame:
     """Aligned rows of good payloads: days (in UTC) present in the price frame and in every
     indicator frame, with all 17 values (JSON null -> NULL)."""
-    good = F.lit(True)
-    for f in FIELDS:
-        good = good & F.col(f"{f}_ok")
-    rows = _entries(payloads, FIELDS, good).withColumn("date", date_of_epoch_millis("_key"))
-    wide = rows.groupBy("payload_id", "symbol", "fetched_at", "date").agg(
-        F.bit_or(F.expr("shiftleft(1, frame)")).alias("_frames"), *_wide(FIELDS))
-    return wide.filter(F.col("_frames") == (1 << len(FIELDS)) - 1).drop("_frames")
+    good = reduce(and_, (F.col(f"{f}_ok") for f in FIELDS))
+    in_every_frame = reduce(and_, (reduce(or_, (F.col(f"{name}.here") for name in FRAMES[f].values())) for f in FIELDS))
+    return _days(payloads, FIELDS, good).where(in_every_frame).select(
+        "payload_id", "symbol", "fetched_at", F.col("open.day").alias("date"), *_values(FIELDS))

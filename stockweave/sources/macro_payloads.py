@@ -53,14 +53,14 @@ def latest_payload_per_series(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def wide_merge(latest: DataFrame) -> DataFrame:
-    """Full outer join of the series on date: one row per combination of observations
-    sharing a date; a series absent on a date leaves its column NULL."""
+def wide_merge(latest: DataFrame, keys: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Full outer join of the series on date (and further ``keys``): one row per combination of
+    observations sharing a date; a series absent on a date leaves its column NULL."""
     out = None
     for code, name in SERIES_COLUMNS.items():
-        part = latest.filter(F.col("indicator") == code).select("date", F.col("value").alias(name))
-        out = part if out is None else out.join(part, "date", "full")
-    return out.select("date", *MACRO_COLUMNS)
+        part = latest.filter(F.col("indicator") == code).select(*keys, F.col("value").alias(name))
+        out = part if out is None else out.join(part, list(keys), "full")
+    return out.select(*keys, *MACRO_COLUMNS)
 
 
 def backfill(observations: DataFrame) -> DataFrame:
