@@ -199,3 +199,15 @@ def vendor_drift(series: DataFrame, computed: DataFrame) -> DataFrame:
         F.max(diff).alias("max_abs_diff"),
         F.avg(diff).alias("mean_abs_diff"),
     )
+
+
+def differing_indicators(series: DataFrame, computed: DataFrame, most: float = 0.0001) -> DataFrame:
+    """The computed rows with ``differs``, the indicators whose vendor value lies more than ``most`` away or has no computed one."""
+    vendor = series.select("symbol", "date", *(F.col(c).alias(f"vendor_{c}") for c in INDICATORS))
+
+    def name_if_off(c: str):
+        given = F.col(f"vendor_{c}")
+        return F.when(given.isNotNull() & (F.col(c).isNull() | (F.abs(given - F.col(c)) > most)), F.lit(c))
+
+    return computed.join(vendor, ["symbol", "date"]).select(
+        "symbol", "date", *INDICATORS, F.array_compact(F.array(*map(name_if_off, INDICATORS))).alias("differs"))

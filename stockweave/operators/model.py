@@ -212,6 +212,32 @@ def train_models(features: DataFrame, train_end=TRAIN_END, lam: float = L2,
                       "coefficients", "intercept", "n_train", "n_up", "n_down")
 
 
+def fit_without_groups(train: DataFrame, groups: dict[str, list[str]], label: str, lam: float = L2) -> DataFrame:
+    """Per symbol, a model with all inputs (``left_out`` is 'none') and one without each group of them.
+
+    All models of a symbol are fitted in one task from one matrix of standardised inputs. An
+    input that is left out has the coefficient 0.
+    """
+    names = [name for group in groups.values() for name in group]
+    stats = standardisation_stats(train, names)
+    inputs = model_inputs(train, stats, class_weights(train, label), names, label)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y, w = np.array(rows["x"].tolist(), float), rows["y"].to_numpy(), rows["w"].to_numpy()
+        found = []
+        for left_out in ("none", *groups):
+            kept = np.array([name not in groups.get(left_out, ()) for name in names])
+            coefficients = np.zeros(len(names))
+            intercept, coefficients[kept] = newton_fit(x[:, kept], y, w, lam)
+            found.append((rows["symbol"].iloc[0], left_out, intercept, coefficients.tolist()))
+        return pd.DataFrame(found, columns=["symbol", "left_out", "intercept", "coefficients"])
+
+    fits = inputs.groupBy("symbol").applyInPandas(fit, "symbol string, left_out string, intercept double, coefficients array<double>")
+    scales = stats.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("st"))
+    return fits.join(scales, "symbol").select("symbol", "left_out", F.array(*map(F.lit, names)).alias("features"), F.col("st.mean").alias("means"),
+                                              F.col("st.scale").alias("scales"), "coefficients", "intercept")
+
+
 def save_models(models: DataFrame, path: str) -> DataFrame:
     """Store the model table partitioned by symbol, replacing only the symbols given."""
     from stockweave.sinks.tables import read_back, replace_partitions

@@ -72,16 +72,18 @@ def logit(names: list[str]) -> Column:
     return F.aggregate(added, F.col("intercept"), lambda total, x: total + x)
 
 
-def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5, keys=("symbol",)) -> DataFrame:
+def apply_models(rows: DataFrame, models: DataFrame, threshold: float = 0.5, keys=("symbol",),
+                 extra=()) -> DataFrame:
     """Add prob_up, predicted_price_direction, predicted_price_direction_probs and predicted_prob.
 
     Models are one row per model key (the symbol by default); adaptive
     execution broadcasts them when their measured size is small and keeps a
-    shuffle join otherwise. Rows without a model are dropped.
+    shuffle join otherwise. Rows without a model are dropped; with several models per key, a
+    row is scored by each. Columns ``extra`` of the model are kept, to tell them apart.
     """
     keys = list(keys)
     present = [c for c in MODEL_FEATURES if c in rows.columns]
-    joined = rows.join(models.select(*keys, model_terms(present).alias("terms"), "intercept"), keys, "inner")
+    joined = rows.join(models.select(*keys, *extra, model_terms(present).alias("terms"), "intercept"), keys, "inner")
     z = logit(present)
     scored = joined.withColumn("prob_up", 1.0 / (1.0 + F.exp(-z)))
     up = F.col("prob_up") >= threshold

@@ -14,6 +14,8 @@ from stockweave.operators.bars import price_series
 from stockweave.plans.market import CURRENT_BARS_CTE, load_current_bars
 from stockweave.session import work_dir
 from stockweave.sinks.tables import replace_table
+from stockweave.sources import bar_payloads as BP
+from stockweave.sources import tables as src
 
 
 def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,13 @@ def indicators_from_bars(spark: SparkSession, data_dir: str, target: str | None
     return replace_table(out, target or work_dir(spark, "computed_indicators"))
 
 
+def replicate_vendor_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve indicators computed from the vendor's own full price histories, with those that the vendor gives differently."""
+    payloads = BP.latest_good_payloads(src.read_table(spark, data_dir, "history_payloads"))
+    series = price_series(BP.decode_good_bars(payloads, priced=True)).checkpoint()
+    return I.differing_indicators(series, I.all_indicators(series))
+
+
 def vendor_indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and indicator, how the vendor-supplied values compare with recomputed ones."""
     series = load_series(spark, data_dir)

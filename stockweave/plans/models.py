@@ -24,6 +24,7 @@ from stockweave.operators.features import (
     SIGNAL_COLUMNS, build_features, build_panel, forward_direction_labels, latest_rows, next_rows)
 from stockweave.plans.diagnostics import ROLLING_THRESHOLD, weekly_vote
 from stockweave.plans.market import load_current_bars, load_daily_sentiment, load_features
+from stockweave.schemas import INDICATORS, MODEL_FEATURES
 from stockweave.session import work_dir
 from stockweave.sinks.tables import replace_table
 from stockweave.sources import tables as src
@@ -84,6 +85,70 @@ def forecast_from_stored_models(spark: SparkSession, data_dir: str, models_dir:
         "direction_label", "start_date", "end_date"), f"{out}/published_calls")
 
 
+def next_day_rows(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
+    """Feature rows with the symbol's next date and its direction as ``next_direction`` and ``actual``, where there is one."""
+    current = load_current_bars(spark, data_dir).checkpoint()
+    features = build_features(current, load_daily_sentiment(spark, data_dir)).select("symbol", "date", *names)
+    labels = next_rows(current).select("symbol", "date", "next_date", "next_direction", F.col("next_direction").alias("actual"))
+    return features.join(labels.where("next_direction is not null"), ["symbol", "date"]).checkpoint()
+
+
+def labelled_by(rows: DataFrame, train_end: str) -> DataFrame:
+    """Rows whose label was known on ``train_end``: the next row is not later."""
+    return rows.where(F.col("next_date") <= F.lit(train_end).cast("date"))
+
+
+#: Every model input, by what it comes from.
+INPUT_GROUPS = {
+    "indicators": INDICATORS, "signals": SIGNAL_COLUMNS, "sentiment": ["sentiment_score", "news_count"],
+    "prices": ["close", "volume", "moving_avg_7_day", "moving_avg_30_day", "prev_close", "prev_close_2", "prev_close_3",
+               "price_diff_1_day", "trend_3_day"]}
+
+
+def ablate_input_groups(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END, eval_end: str = MD.EVAL_END) -> DataFrame:
+    """Next-day log loss per symbol with all inputs and without each group of them; a group helps where it rises without it."""
+    rows = next_day_rows(spark, data_dir, MODEL_FEATURES)
+    models = MD.fit_without_groups(labelled_by(rows, train_end), INPUT_GROUPS, "next_direction").checkpoint()
+    scored = SC.apply_models(E.in_window(rows, train_end, eval_end), models, extra=("left_out",))
+    return E.classification_metrics(scored, keys=["symbol", "left_out"]).select(
+        "symbol", "left_out", F.col("rows").alias("test_rows"), "log_loss")
+
+
+def train_next_day_models(spark: SparkSession, data_dir: str, target: str, train_end: str = MD.TRAIN_END) -> DataFrame:
+    """Train and store one next-day model per symbol, with its training cut-off."""
+    train = labelled_by(next_day_rows(spark, data_dir, MODEL_FEATURES), train_end)
+    models = MD.train_models(train, None, label="next_direction")
+    return MD.save_models(models.withColumn("train_end", F.lit(train_end).cast("date")), target)
+
+
+def promote_better_models(spark: SparkSession, data_dir: str, models_dir: str, train_end: str = "2026-09-30",
+                          test_end: str = "2026-12-31") -> DataFrame:
+    """Train newer next-day models, and store those that beat the stored one on days that neither has seen.
+
+    A symbol without a stored model gets its new one; all other stored models stay as they are.
+    """
+    rows = next_day_rows(spark, data_dir, MODEL_FEATURES)
+    test = E.in_window(rows, train_end, test_end)
+    stored = MD.load_models(spark, models_dir).checkpoint()
+    new = MD.train_models(labelled_by(rows, train_end), None, label="next_direction")
+    new = new.withColumn("train_end", F.lit(train_end).cast("date")).checkpoint()
+
+    def losses(models: DataFrame, name: str) -> DataFrame:
+        return E.classification_metrics(SC.apply_models(test, models)).select("symbol", F.col("log_loss").alias(name))
+
+    better = F.coalesce(F.col("stored_end").isNull() | (F.col("new_log_loss") < F.col("stored_log_loss")), F.lit(False))
+    compared = (new.select("symbol").join(stored.select("symbol", F.col("train_end").alias("stored_end")), "symbol", "left")
+                .join(test.groupBy("symbol").agg(F.count("*").alias("test_rows")), "symbol", "left")
+                .join(losses(stored, "stored_log_loss"), "symbol", "left").join(losses(new, "new_log_loss"), "symbol", "left")
+                .withColumn("promoted", better).checkpoint())
+    winners = new.join(compared.where("promoted").select("symbol"), "symbol", "left_semi")
+    if not winners.isEmpty():
+        MD.save_models(winners, models_dir)
+    kept_end = F.when(F.col("promoted"), F.lit(train_end).cast("date")).otherwise(F.col("stored_end"))
+    return compared.select("symbol", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "stored_log_loss", "new_log_loss",
+                           "promoted", kept_end.alias("model_train_end"))
+
+
 #: Inputs that mean the same for every symbol: none depends on the level of its price.
 POOLED_INPUTS = ["rsi", "stochastic_k", "stochastic_d", "trend_3_day", "sentiment_score", "news_count", *SIGNAL_COLUMNS]
 
@@ -95,11 +160,8 @@ def train_pooled_model(spark: SparkSession, data_dir: str, train_end: str = MD.T
     Training rows end with their next row at ``train_end``, so no label looks beyond it. The
     log losses are taken over the rows after it, up to ``eval_end``.
     """
-    current = load_current_bars(spark, data_dir).checkpoint()
-    features = build_features(current, load_daily_sentiment(spark, data_dir)).select("symbol", "date", *POOLED_INPUTS)
-    rows = (features.join(next_rows(current).drop("close", "next_close"), ["symbol", "date"])
-            .where("next_direction is not null").withColumn("actual", F.col("next_direction")).checkpoint())
-    train = rows.where(F.col("next_date") <= F.lit(train_end).cast("date"))
+    rows = next_day_rows(spark, data_dir, POOLED_INPUTS)
+    train = labelled_by(rows, train_end)
     test = E.in_window(rows, train_end, eval_end).withColumn("pool", F.lit(0))
     pooled = replace_table(PL.train_pooled_model(train, POOLED_INPUTS, "next_direction"), target or work_dir(spark, "pooled_model"))
     own = MD.train_models(train, None, names=POOLED_INPUTS, label="next_direction").checkpoint()

@@ -139,10 +139,22 @@ def decode_indicator_frames(payloads: DataFrame) -> DataFrame:
     return kv.select("payload_id", "symbol", "frame", "field", date_of_epoch_millis("_key").alias("date"), "value")
 
 
-def decode_good_bars(payloads: DataFrame) -> DataFrame:
+def _good() -> Column:
+    return reduce(and_, (F.col(f"{f}_ok") for f in FIELDS))
+
+
+def latest_good_payloads(payloads: DataFrame) -> DataFrame:
+    """Each symbol's good payload with the latest fetch, then the highest id."""
+    latest = parsed(payloads).where(_good()).groupBy("symbol").agg(F.max(F.struct("fetched_at", "payload_id"))["payload_id"].alias("payload_id"))
+    return payloads.join(latest.select("payload_id"), "payload_id", "left_semi")
+
+
+def decode_good_bars(payloads: DataFrame, priced: bool = False) -> DataFrame:
     """Aligned rows of good payloads: days (in UTC) present in the price frame and in every
-    indicator frame, with all 17 values (JSON null -> NULL)."""
-    good = reduce(and_, (F.col(f"{f}_ok") for f in FIELDS))
-    in_every_frame = reduce(and_, (reduce(or_, (F.col(f"{name}.here") for name in FRAMES[f].values())) for f in FIELDS))
-    return _days(payloads, FIELDS, good).where(in_every_frame).select(
+    indicator frame, with all 17 values (JSON null -> NULL).
+
+    With ``priced``, the price frame alone decides, and indicators that lack the day are NULL.
+    """
+    held = [reduce(or_, (F.col(f"{name}.here") for name in FRAMES[f].values())) for f in (["price"] if priced else FIELDS)]
+    return _days(payloads, FIELDS, _good()).where(reduce(and_, held)).select(
         "payload_id", "symbol", "fetched_at", F.col("open.day").alias("date"), *_values(FIELDS))

@@ -10,6 +10,7 @@ from stockweave.operators import model as MD
 from stockweave.operators.pooled import train_pooled_model
 from stockweave.plans import backtests as B
 from stockweave.plans import diagnostics as D
+from stockweave.plans import indicators as I
 from stockweave.plans import models as P
 
 
@@ -71,3 +72,43 @@ def test_retraining_one_symbol_leaves_the_others_untouched(spark, scratch, monke
     assert set(calls["scored_rows"]) <= {0, 7} and calls["mean_prob_up"].isna().sum() == (calls["scored_rows"] == 0).sum()
     assert P.model_report(spark, folder, scratch).count() and P.holdout_evaluation_record(spark, folder, models_dir=scratch).count()
     assert P.fitted_rolling_evaluation(spark, folder, models_dir=scratch).where(F.col("rows") > 0).count()
+
+
+def test_each_group_is_left_out_of_its_own_model(spark):
+    rows = P.next_day_rows(spark, data_dir("odd"), P.MODEL_FEATURES)
+    train = P.labelled_by(rows, MD.TRAIN_END)
+    models = {(r.symbol, r.left_out): r for r in MD.fit_without_groups(train, P.INPUT_GROUPS, "next_direction").collect()}
+    names = [n for group in P.INPUT_GROUPS.values() for n in group]
+    assert sorted(names) == sorted(P.MODEL_FEATURES)
+    for group, inputs in P.INPUT_GROUPS.items():
+        kept = [n for n in names if n not in inputs]
+        for model in MD.train_models(train, None, names=kept, label="next_direction").collect():
+            found = models[model.symbol, group]
+            assert np.allclose([c for n, c in zip(names, found.coefficients) if n in kept], model.coefficients, atol=1e-6)
+            assert all(c == 0 for n, c in zip(names, found.coefficients) if n in inputs)
+    report = P.ablate_input_groups(spark, data_dir("odd")).toPandas()
+    assert (report.groupby("symbol")["left_out"].nunique() == 5).all() and (report.groupby("symbol")["test_rows"].nunique() == 1).all()
+
+
+def test_only_better_models_replace_stored_ones(spark, scratch):
+    folder = data_dir("sf0.01")
+    P.train_next_day_models(spark, folder, scratch)
+    before = {r.symbol: r for r in MD.load_models(spark, scratch).collect()}
+    report = {r.symbol: r for r in P.promote_better_models(spark, folder, scratch).collect()}
+    after = {r.symbol: r for r in MD.load_models(spark, scratch).collect()}
+    assert "ZQX" in report and report["ZQX"].promoted and report["ZQX"].stored_log_loss is None
+    for symbol, row in report.items():
+        if symbol in before:
+            better = row.test_rows > 0 and row.new_log_loss < row.stored_log_loss
+            assert row.promoted == better and (after[symbol] == before[symbol]) == (not better)
+        assert after[symbol].train_end == row.model_train_end
+
+
+def test_vendor_indicators_are_replicated(spark):
+    found = I.replicate_vendor_indicators(spark, data_dir("sf0.1")).toPandas().sort_values(["symbol", "date"])
+    assert len(found) and not found.duplicated(["symbol", "date"]).any()
+    # The vendor revised a few closes after computing its values; most days agree in all twelve.
+    off = found["differs"].map(len) > 0
+    assert 0 < off.mean() < 0.3, off.mean()
+    first_off = found[off].groupby("symbol").size()
+    assert set(found["symbol"]) - set(first_off.index), "a history without revisions agrees throughout"
