@@ -16,7 +16,8 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 from hashlib import shake_128
 
 import numpy as np
@@ -24,18 +25,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: An item with fewer words is no evidence of a leak and matches nothing.
+from stockweave.llm.storage import saved
+
+#: An item with fewer words and fewer characters is no evidence of a leak and matches nothing.
 LEAST_WORDS = 5
+LEAST_CHARS = 20
 #: Longest run of words that is looked up.
 MOST_RUN = 3
 #: Places sampled per comparison, and the share of places in which a pair within the edit
 #: bound may differ; with the wanted recall they give the number of comparisons.
 PLACES = 2
 DIFFERING = 0.5
-#: Characters of items that are sent to the tasks at once; more items are matched in blocks.
-BLOCK_CHARS = 16_000_000
+#: Characters of items that a task holds at once, about 130 MB as an index; more items take one pass over the documents per block.
+BLOCK_CHARS = 2_000_000
 
-WORD = re.compile(r"\w+")
+#: Scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Chinese characters): each of their characters is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
 LEAKS = "array<struct<item_id:long,edits:int,item_words:int>>"
 LEAKS_ARROW = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "item_words": pa.int32()}))
 
@@ -86,7 +92,7 @@ class ItemIndex:
         draw = np.random.default_rng(7)
         for item_id, text in items:
             words = words_of(text)
-            if len(words) < LEAST_WORDS:
+            if len(words) < LEAST_WORDS and sum(map(len, words)) < LEAST_CHARS:
                 continue
             edits = int(len(words) * (1 - similarity) + 1e-9)
             run = min(MOST_RUN, -(-(len(words) - edits) // (edits + 1)))
@@ -125,23 +131,25 @@ class ItemIndex:
         return [{"item_id": self.items[k][0], "edits": n, "item_words": len(self.items[k][1])} for k, n in best.items()]
 
 
-def item_blocks(items: DataFrame, text: str, key: str) -> list[list[tuple[int | None, str]]]:
-    """The items in blocks of bounded size, each read on its own."""
+def item_blocks(items: DataFrame, text: str, key: str) -> Iterator[list[tuple[int | None, str]]]:
+    """The items in blocks of bounded size, each read when it is needed."""
     items = items.select(F.col(key).cast("long").alias("item_id"), F.col(text).alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARS
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [sorted((tuple(r) for r in items.where(part == k).collect()), key=str) for k in range(blocks)]
+    for k in range(blocks):
+        yield sorted((tuple(r) for r in items.where(part == k).collect()), key=str)
 
 
-def leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text", item_key: str = "item_id",
-          similarity: float = 0.8, recall: float = 0.999) -> Column:
-    """Per text, the items of which it holds a passage: (item_id, edits, item_words).
+def leak_columns(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text", item_key: str = "item_id",
+                 similarity: float = 0.8, recall: float = 0.999) -> Iterator[Column]:
+    """Per block of items, a column with those of which a text holds a passage: (item_id, edits, item_words).
 
     A passage counts if at most ``1 - similarity`` of the item's words must be inserted,
     deleted or replaced; case, punctuation and white space don't matter. Null and empty texts
     hold none; null and repeated items add nothing. Documents are read where they lie,
-    without a shuffle.
+    without a shuffle. Columns of different blocks belong in different passes, so that a task
+    holds one block.
     """
     def of_block(block: list[tuple[int | None, str]]) -> Column:
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block, similarity, recall))
@@ -150,16 +158,21 @@ def leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str
         def found(texts: pa.Array) -> pa.Array:
             return pa.array([index.value.leaks(t.as_py()) for t in texts], LEAKS_ARROW)
 
-        return found(docs[text])
+        return found(text)
 
-    return F.concat(*map(of_block, item_blocks(items, item_text, item_key)))
+    return map(of_block, item_blocks(items, item_text, item_key))
 
 
 def leaked_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and item it leaks."""
-    return docs.select("doc_id", F.explode(leaks(docs, items)).alias("leak")).select("doc_id", "leak.*")
+    blocks = [docs.select("doc_id", F.explode(found).alias("leak")) for found in leak_columns(docs, items)]
+    return reduce(DataFrame.union, blocks).select("doc_id", "leak.*")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no passage of any item, all columns as they were."""
-    return docs.where(F.size(leaks(docs, items)) == 0)
+    clean = None
+    for found in leak_columns(docs, items):
+        # What a further block leaves over is stored first, so that no task holds two blocks.
+        clean = docs.where(F.size(found) == 0) if clean is None else saved(clean).where(F.size(found) == 0)
+    return clean
