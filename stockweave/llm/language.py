@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockweave.llm.main_text import add_main_text
 from stockweave.llm.storage import join_side, saved
 
 #: Trigrams share this many counters.
@@ -95,7 +96,7 @@ class TextModel:
 
 def add_language(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source",
                  key: str = "doc_id", training_rows: int = 5_000) -> DataFrame:
-    """Add ``language``, ``confidence`` (its posterior) and ``accepted``; all rows stay.
+    """Add ``language``, ``confidence`` (its posterior) and ``accepted``, or replace them; all rows stay, repeated ones too.
 
     A text without letters is undetermined (``und``) with confidence 0. A row is accepted if
     one language is likelier than all others together. Unknown hosts and missing
@@ -139,14 +140,29 @@ def add_language(docs: DataFrame, text: str = "text", declared: str = "lang", ho
                                            .otherwise(F.zip_with(smoothed(F.col("n"), prior), prior, lambda a, p: a / p)).alias("_trust"))
 
     row = 100 + 8 * len(model.languages)
-    joined = docs.select(*columns, *clues, likely).join(join_side(hosts, row), "_host", "left").join(
+    joined = docs.select(F.struct(*columns).alias("_row"), *clues, likely).join(join_side(hosts, row), "_host", "left").join(
         join_side(trust, row), "_declared", "left")
     even = F.transform(prior, lambda p: F.lit(1.0))
     odds = F.zip_with(F.zip_with(F.coalesce("_prior", prior), F.coalesce("_trust", even), lambda a, b: a * b), "_likely",
                       lambda a, b: a * F.exp(b))
     scored = joined.withColumn("_odds", odds).withColumn("_best", F.array_max("_odds"))
     return scored.select(
-        *columns,
+        "_row.*",
         F.coalesce(F.element_at(names, F.array_position("_odds", F.col("_best")).cast("int")), F.lit(UNDETERMINED)).alias("language"),
         F.coalesce(F.col("_best") / F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b), F.lit(0.0)).alias("confidence"),
     ).withColumn("accepted", F.col("confidence") > 0.5)
+
+
+def page_languages(pages: DataFrame) -> DataFrame:
+    """Name the language of web pages from their article, the ``lang`` of their markup and their host.
+
+    Per row ``page_id``, ``url``, ``declared`` (the main language of ``<html lang>``, null
+    without one), ``language``, ``confidence`` and ``accepted``. A page without an article is
+    undetermined; one without an address has no host to judge by.
+    """
+    declared = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]{2,3})\b""", 1))
+    # Read three times below, so the articles are extracted once.
+    texts = saved(add_main_text(pages.select("page_id", "url", "html", F.nullif(declared, F.lit("")).alias("declared"),
+                                             F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))).drop("html"))
+    return add_language(texts, declared="declared", host="host", key="page_id").select(
+        "page_id", "url", "declared", "language", "confidence", "accepted")

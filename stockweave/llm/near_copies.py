@@ -155,7 +155,7 @@ def keep_first_copies(docs: DataFrame, shingle_words: int, distance: int, text:
                       key: str = "doc_id") -> DataFrame:
     """The rows that name their group of near copies; all columns as they were.
 
-    Rows without a key can't be told apart and stay.
+    Rows with the same key are one document and stay or go together; rows without a key stay.
     """
     groups = near_copy_groups(docs, shingle_words, distance, text, key)
     later = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockweave.llm import tokens
+from stockweave.llm import language, tokens
 from stockweave.llm.decontamination import leaked_passages
 from stockweave.llm.filter_audit import text_filter_audit
 from stockweave.llm.language import add_language
@@ -51,6 +51,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "language", "confidence", "accepted")
 
 
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the language of every web page from its article, its markup and its host."""
+    return language.page_languages(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the documents that hold passages of benchmark items."""
     return leaked_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -107,7 +107,7 @@ def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
         return F.min("content").over(alike) != F.max("content").over(alike)
 
     judged = (segment_table(docs, key, text).repartition("minimiser")
-              .withColumn("copy", F.row_number().over(by_content) > 1)
+              .withColumn("copy", F.rank().over(by_content) > 1)
               .withColumn("mixed", differs("before") | differs("after"))
               .where("copy or mixed").select("doc", "start", "strings", "copy"))
     judged = saved(judged)
@@ -133,7 +133,7 @@ def repeated_runs(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     single = (docs.join(unsure, F.col(key) == F.col("doc"), "left").select("doc", F.explode(strings(text, "parts")).alias("s"))
               .select("doc", "s.*"))
     # Copies never hold the first occurrence of a string, so comparing the first segments is enough.
-    later = (single.withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("doc", "start"))).where("n > 1")
+    later = (single.withColumn("n", F.rank().over(Window.partitionBy("code").orderBy("doc", "start"))).where("n > 1")
              .select("doc", "start", (F.col("start") + LENGTH).alias("end")))
     return whole.union(later).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
@@ -154,8 +154,10 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     Every byte in a string that occurs earlier goes; the strings are judged on the input.
     ``kept`` is binary, since a cut may fall inside a character. Null texts count as empty.
-    The key must tell documents apart; rows without one are neither searched nor cut.
+    Rows with the same key are one document and don't repeat one another; rows without one
+    are neither searched nor cut. Other columns of ``docs`` play no part.
     """
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     fields = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
@@ -168,8 +170,8 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             rows.append({"n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": len(spans), "kept": kept})
         return pa.array(rows, pa.struct(fields))
 
-    joined_rows = docs.join(repeated_runs(docs, text, key), F.col(key) == F.col("doc"), "left")
-    return joined_rows.select(F.col(key), cut(text, "runs").alias("cut")).select(key, "cut.*")
+    joined_rows = docs.join(repeated_runs(docs, "text", "key"), F.col("key") == F.col("doc"), "left")
+    return joined_rows.select(F.col("key").alias(key), cut("text", "runs").alias("cut")).select(key, "cut.*")
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:

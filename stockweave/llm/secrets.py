@@ -95,24 +95,27 @@ def matches(text: Column, rule: Rule, rank: int) -> Column:
     return F.when(text.rlike(rule.pattern), spans).otherwise(none)
 
 
-def add_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Add ``secrets``: every match of every rule as (start, rank, end, kind), ordered by start and rule.
+def add_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", key: str = "doc_id",
+                name: str = "secrets") -> DataFrame:
+    """Add a column ``name``, or replace it: every match of every rule as (start, rank, end, kind), ordered by start and rule.
 
     Every row comes out once, with its other columns as they were. Null texts hold no
     secrets. Rows that share a key, or have none, are candidates together and searched one
     by one. Candidates are broadcast if they fit Spark's own limit, and joined by a shuffle
     otherwise.
     """
-    listed = join_side(candidates(docs, rules, text, key).withColumnsRenamed({"key": "_key", "kinds": "_kinds"}), 48)
-    joined = docs.join(listed, docs[key].eqNullSafe(listed["_key"]), "left")
-    whole = F.coalesce(docs[text], F.lit(""))
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != name)).alias("row"), F.col(key).alias("id"),
+                       F.coalesce(text, F.lit("")).alias("whole"))
+    listed = join_side(candidates(docs, rules, text, key), 48)
+    joined = rows.join(listed, rows["id"].eqNullSafe(listed["key"]), "left")
+    whole = F.col("whole")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     found = []
     for rank, rule in enumerate(rules):
         spans = matches(whole, rule, rank)
         indexed = trigram_query(rule.pattern)
-        found.append(F.when(F.array_contains("_kinds", rule.kind), spans).otherwise(none) if indexed else spans)
-    return joined.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_key", "_kinds")
+        found.append(F.when(F.array_contains("kinds", rule.kind), spans).otherwise(none) if indexed else spans)
+    return joined.select("row.*", F.array_sort(F.concat(*found)).alias(name))
 
 
 def listing(spans: Column) -> Column:
@@ -138,16 +141,18 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", text: str = "text")
 
     A column ``n_chars`` follows the length of a changed text.
     """
-    found = add_secrets(docs, text=text)
+    # A name that no column has.
+    spans = max(docs.columns, key=len) + "_"
+    found = add_secrets(docs, text=text, name=spans)
 
     def cut(state: Column, span: Column) -> Column:
         gap = F.substring(F.col(text), state["at"] + 1, span["start"] - state["at"])
         clean = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), clean.alias("out"))
 
-    rest = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, lambda state: F.concat(
+    rest = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, lambda state: F.concat(
         state["out"], F.substring(F.col(text), state["at"] + 1, F.length(text))))
-    clean = found.withColumn(text, F.when(F.size("secrets") > 0, rest).otherwise(F.col(text)))
+    clean = found.withColumn(text, F.when(F.size(spans) > 0, rest).otherwise(F.col(text)))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length(text)).otherwise(F.col("n_chars")))
+        clean = clean.withColumn("n_chars", F.when(F.size(spans) > 0, F.length(text)).otherwise(F.col("n_chars")))
     return clean.select(docs.columns)

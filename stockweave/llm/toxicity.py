@@ -112,9 +112,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
 
     The dictionaries and the calibration learn from labelled rows that are not held out.
     ``training_rows`` bounds their number; a hash of the key picks them. Null and empty texts are
-    scored like texts without typical words. Without labels of both kinds
-    every score is 0.
+    scored like texts without typical words. Without labels of both kinds every score is 0. A
+    repeated row comes out as often as it went in; other columns of ``docs`` play no part.
     """
+    docs = docs.select(key, text)
     labels = labels.where("toxic in (0, 1)").where(~held_out()).select(F.col("doc_id").alias("_key"), F.col("toxic").cast("int"))
     picked = labels.orderBy(F.xxhash64("_key"), "_key", "toxic").limit(training_rows)
     # At most training_rows keys and labels: small at any corpus size.
