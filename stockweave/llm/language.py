@@ -148,7 +148,9 @@ def add_language(docs: DataFrame, text: str = "text", declared: str = "lang", ho
     scored = joined.withColumn("_odds", odds).withColumn("_best", F.array_max("_odds"))
     return scored.select(
         "_row.*",
-        F.coalesce(F.element_at(names, F.array_position("_odds", F.col("_best")).cast("int")), F.lit(UNDETERMINED)).alias("language"),
+        # Spark takes an element of an array without nulls for never null, even at a null place.
+        F.when(F.col("_best").isNull(), UNDETERMINED).otherwise(
+            F.element_at(names, F.array_position("_odds", F.col("_best")).cast("int"))).alias("language"),
         F.coalesce(F.col("_best") / F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b), F.lit(0.0)).alias("confidence"),
     ).withColumn("accepted", F.col("confidence") > 0.5)
 
