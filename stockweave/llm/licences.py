@@ -170,15 +170,3 @@ def licence_lines(docs: DataFrame, templates: tuple[tuple[str, str], ...] | None
     paired = docs.select(key, text, only(normal_words(F.col(text)), bigrams).alias("_pairs"))
     return (paired.select(key, F.explode(only(found, with_lines)).alias("found"))
             .select(key, "found.line", "found.licence", "found.dice"))
-
-
-LICENCE_LINES_SQL = r"""
-WITH lines AS (
-    SELECT doc_id, unnest(string_split(text, chr(10))) AS content, generate_subscripts(string_split(text, chr(10)), 1) AS line
-    FROM documents
-)
-SELECT doc_id, line
-FROM lines
-WHERE regexp_matches(content, '^(Released under the MIT License|Licensed under CC BY-NC 4\.0|Licensed under the Apache License, '
-                              || 'Version 2\.0|This work is licensed under the GNU General Public License, version 3)\.$')
-"""
