@@ -177,7 +177,7 @@ def approx_roc_auc(scored: DataFrame, bins: int = 1 << 20) -> DataFrame:
     symbol is bounded by the cell count, not the row count. Pairs in one cell
     count half; the absolute error is at most half the share of
     positive-negative pairs that share a cell, which this also reports as
-    ``max_error`` and which ``approx_roc_auc_checked`` keeps below a bound.
+    ``max_error``.
     """
     cell = F.least(F.floor(F.col("prob_up") * bins), F.lit(bins - 1)).cast("long")
     counts = scored.groupBy("symbol", cell.alias("cell")).agg(
