@@ -17,9 +17,11 @@ from stockweave.functions.columns import week_after
 from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators import scoring as SC
+from stockweave.operators.calibration import apply_curves, fit_curves
 from stockweave.operators.drift import feature_drift
 from stockweave.operators.drift import sentiment_lead_lag as lead_lag
 from stockweave.operators.features import latest_rows
+from stockweave.operators.peers import closest_peers as peers_of
 from stockweave.plans.market import FEATURES_CTE, load_current_bars, load_daily_sentiment, load_features
 from stockweave.session import work_dir
 from stockweave.sinks.tables import replace_table
@@ -106,6 +108,21 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_drift(load_features(spark, data_dir))
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hold-out scores with their probability corrected by each symbol's training rows; the curves are written
+    as a table, so that later scores can use them."""
+    scored = load_standin(spark, data_dir)
+    curves = fit_curves(scored.where(F.col("date") <= F.lit(EVAL_AFTER).cast("date")))
+    curves = replace_table(curves, target or work_dir(spark, "calibration_curves"))
+    return apply_curves(E.in_window(scored, EVAL_AFTER, EVAL_THROUGH), curves).select(
+        "symbol", "date", "actual", "prob_up", "calibrated_prob")
+
+
+def closest_peers(spark: SparkSession, data_dir: str, top: int = 5, min_days: int = 250) -> DataFrame:
+    """Per symbol, the others whose daily returns correlate most with its own."""
+    return peers_of(load_current_bars(spark, data_dir), top, min_days)
+
+
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the correlation of news sentiment with returns up to five rows before and after."""
     return lead_lag(load_current_bars(spark, data_dir), load_daily_sentiment(spark, data_dir))
@@ -347,3 +364,28 @@ SELECT symbol, lag, count(change) AS pairs,
        CASE WHEN count(DISTINCT change) > 1 AND count(DISTINCT score) FILTER (WHERE change IS NOT NULL) > 1
             THEN corr(score, change) END AS correlation
 FROM pairs GROUP BY symbol, lag"""
+
+
+# Every run of neighbouring scores is averaged: a score's value is the greatest, over the runs' starts up to it,
+# of the least average of a run from there that reaches it.
+CALIBRATE_SQL = "WITH" + STANDIN_CTE + """,
+counts AS (SELECT symbol, prob_up, count(*) AS n, count(*) FILTER (WHERE actual = 1) AS up
+           FROM standin WHERE date <= DATE '2025-01-30' GROUP BY symbol, prob_up),
+placed AS (SELECT *, row_number() OVER w AS i, sum(n) OVER w AS ns, sum(up) OVER w AS ups
+           FROM counts WINDOW w AS (PARTITION BY symbol ORDER BY prob_up)),
+runs AS (SELECT a.symbol, a.i AS first, b.i AS last, (b.ups - a.ups + a.up) / (b.ns - a.ns + a.n) AS average
+         FROM placed AS a JOIN placed AS b ON a.symbol = b.symbol AND a.i <= b.i),
+least_average AS (SELECT symbol, last AS i, min(average) OVER (PARTITION BY symbol, first ORDER BY last DESC) AS value FROM runs),
+curve AS (SELECT p.symbol, p.prob_up, max(l.value) AS value FROM placed AS p JOIN least_average AS l USING (symbol, i) GROUP BY ALL),
+lowest AS (SELECT symbol, min(value) AS value FROM curve GROUP BY symbol)
+SELECT e.symbol, e.date, e.actual, e.prob_up, coalesce(c.value, l.value) AS calibrated_prob
+FROM ev AS e JOIN lowest AS l USING (symbol) ASOF LEFT JOIN curve AS c ON e.symbol = c.symbol AND e.prob_up >= c.prob_up"""
+
+CLOSEST_PEERS_SQL = "WITH" + FEATURES_CTE + """,
+changes AS (SELECT symbol, date, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1 AS change FROM current_bars),
+pairs AS (SELECT a.symbol, b.symbol AS peer, count(*) AS common_days, corr(a.change, b.change) AS correlation
+          FROM changes AS a JOIN changes AS b ON a.date = b.date AND a.symbol <> b.symbol
+          WHERE a.change IS NOT NULL AND b.change IS NOT NULL GROUP BY a.symbol, b.symbol
+          HAVING count(*) >= 250 AND min(a.change) < max(a.change) AND min(b.change) < max(b.change))
+SELECT symbol, CAST(row_number() OVER w AS INTEGER) AS rank, peer, common_days, correlation
+FROM pairs WINDOW w AS (PARTITION BY symbol ORDER BY round(correlation, 9) DESC, peer) QUALIFY rank <= 5"""

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["bar_history", "bar_payloads", "news_sentiment", "sentiment_payloads", "macro_payloads",
-          "macro_indicators", "watchlist", "eval_folds"]
+          "macro_indicators", "watchlist", "eval_folds", "history_payloads"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
