@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.functions.columns import week_after
 from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators import scoring as SC
 from stockweave.operators.calibration import apply_curves, fit_curves
+from stockweave.operators.calls import weekly_vote
 from stockweave.operators.drift import feature_drift
 from stockweave.operators.drift import sentiment_lead_lag as lead_lag
-from stockweave.operators.features import latest_rows
 from stockweave.operators.peers import closest_peers as peers_of
 from stockweave.plans.market import FEATURES_CTE, load_current_bars, load_daily_sentiment, load_features
 from stockweave.session import work_dir
@@ -128,23 +127,6 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_lag(load_current_bars(spark, data_dir), load_daily_sentiment(spark, data_dir))
 
 
-def weekly_vote(scored: DataFrame, symbols: DataFrame, run_date, prediction: str = "predicted") -> DataFrame:
-    """Majority vote over each symbol's 7 latest scored rows, for every symbol in ``symbols``.
-
-    1 if the predictions sum above 0, else -1 (ties and symbols without rows
-    give -1), stamped with the Monday to Friday of the following week.
-    """
-    last = latest_rows(scored.select("symbol", "date", F.col(prediction).alias("_p")), 7)
-    votes = last.groupBy("symbol").agg(F.sum("_p").alias("_s"))
-    out = symbols.select("symbol").distinct().join(votes, "symbol", "left")
-    start, end = week_after(F.lit(run_date).cast("date"))
-    direction = F.when(F.col("_s") > 0, F.lit(1)).otherwise(F.lit(-1)).cast("long")
-    return out.select("symbol", direction.alias("predicted_weekly_direction")).select(
-        "symbol", "predicted_weekly_direction",
-        F.when(F.col("predicted_weekly_direction") == 1, F.lit("up")).otherwise(F.lit("down")).alias("direction_label"),
-        start.alias("start_date"), end.alias("end_date"))
-
-
 def weekly_call_from_scores(spark: SparkSession, data_dir: str, run_date: str = "2027-01-01",
                             target: str | None = None) -> DataFrame:
     """Weekly up-or-down call per watchlist symbol from its last seven scores, written as the

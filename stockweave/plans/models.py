@@ -20,9 +20,10 @@ from stockweave.operators import pooled as PL
 from stockweave.operators import scoring as SC
 from stockweave.operators import walk_forward as WF
 from stockweave.operators.bars import current_bars
+from stockweave.operators.calls import summarised_calls, weekly_vote
 from stockweave.operators.features import (
     SIGNAL_COLUMNS, build_features, build_panel, forward_direction_labels, latest_rows, next_rows)
-from stockweave.plans.diagnostics import ROLLING_THRESHOLD, weekly_vote
+from stockweave.plans.diagnostics import ROLLING_THRESHOLD
 from stockweave.plans.market import load_current_bars, load_daily_sentiment, load_features
 from stockweave.schemas import INDICATORS, MODEL_FEATURES
 from stockweave.session import work_dir
@@ -78,11 +79,7 @@ def forecast_from_stored_models(spark: SparkSession, data_dir: str, models_dir:
     latest = latest_rows(load_features(spark, data_dir), 7).drop("rank")
     scored = replace_table(SC.apply_models(latest, MD.load_models(spark, models_dir)).select(
         "symbol", "date", "prob_up", "predicted_price_direction"), f"{out}/weekly_predictions")
-    summary = scored.groupBy("symbol").agg(F.count("*").alias("scored_rows"), F.avg("prob_up").alias("mean_prob_up"))
-    calls = weekly_vote(scored, src.watchlist(spark, data_dir), run_date, "predicted_price_direction")
-    return replace_table(calls.join(summary, "symbol", "left").select(
-        "symbol", F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"), "mean_prob_up", "predicted_weekly_direction",
-        "direction_label", "start_date", "end_date"), f"{out}/published_calls")
+    return replace_table(summarised_calls(scored, src.watchlist(spark, data_dir), run_date), f"{out}/published_calls")
 
 
 def next_day_rows(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:

@@ -72,10 +72,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder for one job's tables, under the checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/stockweave/{name}-{uuid.uuid4().hex[:12]}"
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder on the file system that Spark uses for the path, unless it exists."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder for one job's tables, under the checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
+    return make_folder(spark, f"{base.rstrip('/')}/stockweave/{name}-{uuid.uuid4().hex[:12]}")

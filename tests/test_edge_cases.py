@@ -15,7 +15,7 @@ from stockweave.operators import features as FT
 from stockweave.operators import model as MD
 from stockweave.operators import quality as Q
 from stockweave.operators.bars import current_bars
-from stockweave.plans.diagnostics import weekly_vote
+from stockweave.operators.calls import weekly_vote
 from stockweave.sources import bar_payloads as BP
 from stockweave.sources import macro_payloads as MP
 from stockweave.sources import sentiment_payloads as SP

@@ -15,7 +15,11 @@ from stockweave.plans import market as M
 from stockweave.plans import quality as Q
 from stockweave.plans import streams as S
 from stockweave.streaming import loaders as L
+from stockweave.operators.model import load_models
+from stockweave.plans import models as P
+from stockweave.sources import tables
 from stockweave.streaming.alerts import stream_signal_alerts
+from stockweave.streaming.calls import stream_weekly_calls
 
 
 def land(spark, src_path, schema, landing, n_files, seed):
@@ -144,3 +148,29 @@ def test_a_corrected_bar_withdraws_its_alert_and_the_next_one(spark, scratch):
     assert land_bar(6, 90.0, 1) == {(6, 0, -1), (7, -1, 1)}
     assert land_bar(7, 10.0, 4) == {(6, 0, -1)}
     assert land_bar(6, None, 5) == {(7, 0, -1)}
+
+
+def test_calls_follow_both_streams_in_any_order(spark, scratch):
+    d = data_dir("odd")
+    P.train_direction_models(spark, d, target=f"{scratch}/models")
+    bars = land(spark, f"{d}/bar_history.parquet", schemas.BAR_HISTORY, f"{scratch}/staged/bars", 3, seed=3)
+    news = land(spark, f"{d}/news_sentiment.parquet", schemas.NEWS_SENTIMENT, f"{scratch}/staged/news", 2, seed=2)
+    watchlist = tables.watchlist(spark, d).select("symbol").union(spark.createDataFrame([("NEW",)], "symbol string"))
+
+    def run(*arrived):
+        for path in arrived:
+            target = path.replace("/staged/", "/landed/")
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            os.rename(path, target)
+        found = stream_weekly_calls(spark, f"{scratch}/landed/bars/*/*.parquet", f"{scratch}/landed/news/*/*.parquet",
+                                    load_models(spark, f"{scratch}/models"), watchlist, "2027-01-01", f"{scratch}/out")
+        return found.toPandas().sort_values("symbol", ignore_index=True)
+
+    assert (run()["predicted_weekly_direction"] == -1).all()
+    assert (run(*news)["scored_rows"] == 0).all()
+    run(bars[2])
+    last = run(*bars[:2])
+    assert last.equals(run())
+    expected = P.forecast_from_stored_models(spark, d, f"{scratch}/models").toPandas()
+    assert_same(spark.createDataFrame(last[last["symbol"] != "NEW"]).replace(float("nan"), None), expected, key=["symbol"])
+    assert last.set_index("symbol").loc["NEW", ["scored_rows", "predicted_weekly_direction"]].tolist() == [0, -1]
