@@ -1,11 +1,12 @@
 """Judge the quality of texts: fixed rules first, then an isolation forest on the rules' statistics.
 
 Random splits isolate an unusual text after few steps. The path length that still counts as
-usual is calibrated from labelled rows.
+usual is calibrated from all labelled rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import ascii_uppercase
 
 import numpy as np
@@ -25,6 +26,8 @@ TREES = 100
 TREE_ROWS = 256
 #: Share of the good labelled rows that the calibrated threshold keeps at least.
 KEPT_GOOD = 0.98
+#: Scores are told apart in so many steps when the threshold is chosen; a power of two keeps the steps exact.
+STEPS = 2 ** 14
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 STATISTICS = pa.struct([*((c, pa.int64()) for c in COUNTS), ("upper", pa.float64()), ("distinct", pa.float64())])
@@ -57,11 +60,12 @@ def repeated_words(words: list[bytes]) -> int:
     return int(repeated.sum())
 
 
-def features(rows: list[dict]) -> np.ndarray:
+def features(found: pa.StructArray) -> np.ndarray:
     """One line per text: shares that don't grow with its length, and the length itself."""
-    return np.array([[np.log1p(r["n_words"]), r["word_chars"] / max(r["n_words"], 1), r["n_symbols"] / max(r["word_chars"], 1),
-                      r["n_dup_lines"] / max(r["n_words"], 1), r["n_repeat_words"] / max(r["n_words"], 1), r["upper"], r["distinct"]]
-                     for r in rows]).reshape(-1, 7)
+    words, chars, symbols, lines, repeated, upper, distinct = (
+        found.field(f.name).to_numpy(zero_copy_only=False).astype(float) for f in STATISTICS)
+    some = np.maximum(words, 1)
+    return np.stack([np.log1p(words), chars / some, symbols / np.maximum(chars, 1), lines / some, repeated / some, upper, distinct], axis=1)
 
 
 def usual_path(rows: int) -> float:
@@ -70,93 +74,123 @@ def usual_path(rows: int) -> float:
 
 
 class IsolationForest:
-    """Trees of random splits; ``scores`` runs from 0 (usual) to 1 (isolated at once)."""
+    """Trees of random splits; ``scores`` runs from 0 (usual) to 1 (isolated at once).
+
+    Each tree draws its splits from its own few rows, as the method has it. ``weigh`` then takes
+    in how many of all rows end in each leaf: the more there are, the more steps would isolate one.
+    """
 
     def __init__(self, rows: np.ndarray, seed: int = 11) -> None:
         draw = np.random.default_rng(seed)
         self.size = min(TREE_ROWS, len(rows))
         self.depth = int(np.ceil(np.log2(max(self.size, 2))))
+        self.depths: list[int] = []
         self.trees = [self.grow(rows[draw.choice(len(rows), self.size, replace=False)], 0, draw) for _ in range(TREES)]
+        self.paths = np.array(self.depths, float)
 
     def grow(self, rows: np.ndarray, depth: int, draw: np.random.Generator):
         low, high = rows.min(axis=0), rows.max(axis=0)
         columns = np.flatnonzero(high > low)
         if depth == self.depth or len(rows) < 2 or not len(columns):
-            return depth + usual_path(len(rows))
+            self.depths.append(depth)
+            return len(self.depths) - 1
         column = int(draw.choice(columns))
         cut = draw.uniform(low[column], high[column])
         left = rows[:, column] <= cut
         return column, cut, self.grow(rows[left], depth + 1, draw), self.grow(rows[~left], depth + 1, draw)
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(rows))
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf in which each row ends, in every tree."""
+        found = np.zeros((len(rows), TREES), np.int32)
 
-        def follow(node, at: np.ndarray) -> None:
+        def follow(node, tree: int, at: np.ndarray) -> None:
             if not len(at):
                 return
             if isinstance(node, tuple):
                 column, cut, left, right = node
                 below = rows[at, column] <= cut
-                follow(left, at[below])
-                follow(right, at[~below])
+                follow(left, tree, at[below])
+                follow(right, tree, at[~below])
             else:
-                total[at] += node
+                found[at, tree] = node
 
-        for tree in self.trees:
-            follow(tree, np.arange(len(rows)))
-        return 2 ** (-total / TREES / max(usual_path(self.size), 1.0))
+        for tree, root in enumerate(self.trees):
+            follow(root, tree, np.arange(len(rows)))
+        return found
 
+    def weigh(self, counts: np.ndarray) -> None:
+        """Set the path length of every leaf from the number of all rows that end in it."""
+        sizes = np.arange(1, self.size + 1)
+        share = counts * (self.size * TREES / counts.sum())
+        self.paths = np.array(self.depths) + np.interp(share, sizes, [usual_path(n) for n in sizes])
 
-def calibrated_threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score from which a text is dropped: best at telling the labels apart while nearly all good rows stay."""
-    if not good.any() or good.all():
-        return float("inf")
-    least = np.quantile(scores[good], KEPT_GOOD)
-    cuts = np.unique(scores[scores > least])
-    if not len(cuts):
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        return 2 ** (-self.paths[self.leaves(rows)].mean(axis=1) / max(usual_path(self.size), 1.0))
+
+
+def fitted_forest(texts: DataFrame) -> IsolationForest | None:
+    """A forest whose splits are drawn from all rows of ``texts`` and whose leaves have counted all of them."""
+    found = F.struct(*STATISTICS.names).alias("s")
+    drawn = texts.select(found).orderBy(F.xxhash64("s"), "s").limit(TREES * TREE_ROWS).toArrow()["s"].combine_chunks()
+    if len(drawn) < 2:
+        return None
+    forest = IsolationForest(features(drawn))
+    sent = texts.sparkSession.sparkContext.broadcast(forest)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(sent.value.depths), np.int64)
+        for batch in batches:
+            counts += np.bincount(sent.value.leaves(features(batch.to_struct_array())).ravel(), minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["leaf", "n"])
+
+    counted = texts.select(*STATISTICS.names).mapInArrow(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n"))
+    forest.weigh(np.array([r.n for r in sorted(counted.collect())]))
+    return forest
+
+
+def calibrated_threshold(good: np.ndarray, bad: np.ndarray) -> float:
+    """The score from which a text is dropped: best at telling the labels apart while nearly all good rows stay.
+
+    ``good`` and ``bad`` count the labelled rows by score, in ``STEPS`` equal steps from 0 to 1.
+    """
+    if not good.sum() or not bad.sum():
         return float("inf")
-    bad_dropped = np.array([(scores[~good] >= c).mean() - (scores[good] >= c).mean() for c in cuts])
-    return float(cuts[int(np.argmax(bad_dropped))]) if bad_dropped.max() > 0 else float("inf")
+    good_dropped, bad_dropped = (np.cumsum(n[::-1])[::-1] / n.sum() for n in (good, bad))
+    gain = np.where(good_dropped <= 1 - KEPT_GOOD, bad_dropped - good_dropped, 0)
+    return int(np.argmax(gain)) / STEPS if gain.max() > 0 else float("inf")
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-                     training_rows: int = 10_000) -> DataFrame:
+def quality_verdicts(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Per row the counts, ``base_failed``, the anomaly ``score`` and ``kept``.
 
-    The forest and its threshold learn from at most ``training_rows`` labelled rows that pass
-    the fixed rules; a hash of the key picks them. Null texts count as empty and fail. With
-    too few labelled rows to learn from, the fixed rules decide alone. A repeated row comes out
-    as often as it went in; other columns of ``docs`` play no part.
+    The forest learns from all texts that pass the fixed rules, the threshold from all labelled
+    ones among them. Null texts count as empty and fail. Without labels of both kinds, the fixed
+    rules decide alone. A repeated row comes out as often as it went in; other columns of
+    ``docs`` play no part.
     """
-    docs = docs.select(key, text)
-    picked = (labels.where("quality in (0, 1)").select(F.col("doc_id").alias("_key"), "quality")
-              .orderBy(F.xxhash64("_key"), "_key", "quality").limit(training_rows))
-
     @F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, upper double, distinct double")
     def counted(texts: pa.Array) -> pa.Array:
         return pa.array([statistics(t.as_py()) for t in texts], STATISTICS)
 
-    # At most training_rows keys and labels: small at any corpus size.
-    sample = (docs.join(F.broadcast(picked), docs[key] == F.col("_key")).select("_key", "quality", counted(text).alias("s")).collect())
-    sample = sorted((r for r in sample if not failed(r.s.n_words, r.s.n_repeat_words)), key=lambda r: (r._key, r.quality, r.s))
-    forest = threshold = None
-    if len(sample) > 1:
-        rows = features([r.s.asDict() for r in sample])
-        forest = IsolationForest(rows)
-        threshold = calibrated_threshold(forest.scores(rows), np.array([r.quality == 1 for r in sample]))
-    sent = docs.sparkSession.sparkContext.broadcast(forest)
-
-    @F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, score double")
-    def judged(texts: pa.Array) -> pa.Array:
-        found = [statistics(t.as_py()) for t in texts]
-        scores = sent.value.scores(features(found)) if sent.value else np.zeros(len(found))
-        return pa.StructArray.from_arrays([*(pa.array([r[c] for r in found], pa.int64()) for c in COUNTS), pa.array(scores)],
-                                          [*COUNTS, "score"])
-
-    result = docs.select(F.col(key), judged(text).alias("s")).select(key, "s.*").withColumn(
-        "base_failed", failed(F.col("n_words"), F.col("n_repeat_words")))
-    kept = ~F.col("base_failed") & (F.col("score") < F.lit(float("inf") if threshold is None else threshold))
-    return result.withColumn("kept", kept)
+    # A few numbers per text: they are read several times, the texts only once.
+    texts = docs.select(F.col(key).alias("_key"), counted(text).alias("s")).select("_key", "s.*").withColumn(
+        "base_failed", failed(F.col("n_words"), F.col("n_repeat_words"))).checkpoint()
+    passed = texts.where("not base_failed")
+    sent = docs.sparkSession.sparkContext.broadcast(fitted_forest(passed))
+
+    @F.arrow_udf("double")
+    def judged(found: pa.Array) -> pa.Array:
+        return pa.array(sent.value.scores(features(found)) if sent.value else np.zeros(len(found)))
+
+    score = judged(F.struct(*STATISTICS.names))
+    marks = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("_key"), "quality")
+    steps = (passed.join(marks, "_key").select("quality", score.alias("score")).groupBy(F.floor(F.col("score") * STEPS).alias("step"))
+             .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).collect())
+    by_step = np.zeros((2, STEPS + 1), np.int64)
+    for r in steps:
+        by_step[:, r.step] = r.good, r.bad
+    kept = ~F.col("base_failed") & (F.col("score") < F.lit(calibrated_threshold(*by_step)))
+    return texts.select(F.col("_key").alias(key), *COUNTS, score.alias("score"), "base_failed").withColumn("kept", kept)
 
 
 def failed(words: Column | int, repeated: Column | int) -> Column | bool:

@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -177,6 +178,17 @@ def test_scores_and_verdicts_keep_every_row(spark):
         assert add_language(rows).where("language is not null").count() == n
 
 
+def test_quality_learns_from_every_label(spark):
+    # Made up: 12,000 plain texts, and 300 full of signs whose keys have the greatest hashes, so that no choice by hash holds them.
+    rows = spark.range(12_300).select(F.col("id").alias("doc_id"), (F.row_number().over(Window.orderBy(F.xxhash64("id"))) <= 12_000).alias("good"))
+    word = F.when(F.col("good"), "w").otherwise("#|#")
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), 60 + F.col("doc_id") % 9), lambda k: F.concat(word, k * 7919 + F.col("doc_id"))))
+    docs = rows.select("doc_id", text.alias("text"), "good").cache()
+    found = quality_verdicts(docs, docs.select("doc_id", F.col("good").cast("int").alias("quality"))).join(docs.select("doc_id", "good"), "doc_id")
+    kept = {r.good: r.share for r in found.groupBy("good").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[True] >= 0.98 and kept[False] < 0.1, kept
+
+
 def test_clashing_columns_and_repeated_rows_change_nothing(spark):
     names = ["quality", "toxic", "key", "_key", "doc", "runs", "parts", "kinds", "_kinds", "_host", "_row", "row", "whole", "id",
              "secrets", "language", "fingerprint", "component_id", "leak", "found", "s", "x", "of", "start", "end", "_pairs"]
