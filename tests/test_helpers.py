@@ -12,6 +12,7 @@ from stockweave.functions.columns import strict_number
 from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators.bars import union_symbols
+from stockweave.operators.drift import feature_drift
 from stockweave.plans.market import load_features
 from stockweave.sinks.tables import append, append_absent
 from stockweave.sources import sentiment_payloads as SP
@@ -104,3 +105,12 @@ def test_partition_values_keep_their_text(spark, scratch):
     back = read_partitioned(spark, scratch + "/t", {"symbol": "string", "year": "int"})
     assert dict(back.dtypes)["symbol"] == "string" and dict(back.dtypes)["close"] == "double"
     assert sorted((r["symbol"], r["date"], r["close"]) for r in back.collect()) == sorted(rows)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_drift_compares_symbols_where_their_features_are(spark):
+    features = load_features(spark, data_dir("sf0.01"))
+    assert shuffles(feature_drift(features)) == shuffles(features) > 0
