@@ -2,10 +2,9 @@
 
 Training data per symbol is the symbol's feature rows up to ``train_end``:
 one row per trading day, so a symbol's training set is bounded by the
-calendar, not by the size of the bar log. Statistics are Spark aggregates;
-only the fit itself runs in a grouped pandas pass (``applyInPandas``), one
-group per symbol, on standardised numeric arrays. That lets thousands of
-symbols train in one job instead of one MLlib job per symbol.
+calendar, not by the size of the bar log. ``train_models`` standardises,
+weighs and fits in one grouped pass, one group per symbol. That lets thousands
+of symbols train in one job instead of one MLlib job per symbol.
 
 Objective (minimised exactly by damped Newton steps):
 
@@ -19,8 +18,11 @@ not penalised. A symbol with one class gets beta = 0 and b = +/-30.
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,8 +124,11 @@ def model_inputs(train: DataFrame, stats: DataFrame, weights: DataFrame,
 
 
 def newton_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, lam: float = L2,
-               tol: float = 1e-12, max_iter: int = 100) -> tuple[float, np.ndarray]:
-    """Minimise the weighted, L2-penalised logistic objective; returns (intercept, beta)."""
+               tol: float = 1e-12, max_iter: int = 100, start: np.ndarray | None = None) -> tuple[float, np.ndarray]:
+    """Minimise the weighted, L2-penalised logistic objective; returns (intercept, beta).
+
+    ``start`` (intercept first) saves steps if it is near the optimum.
+    """
     n, d = x.shape
     if n == 0:
         return 0.0, np.zeros(d)
@@ -133,7 +138,7 @@ def newton_fit(x: np.ndarray, y: np.ndarray, w: np.ndarray, lam: float = L2,
     wn = w / w.sum()
     pen = np.full(d + 1, lam)
     pen[0] = 0.0
-    theta = np.zeros(d + 1)
+    theta = np.zeros(d + 1) if start is None else start
 
     def objective(t):
         z = xa @ t
@@ -185,31 +190,66 @@ def fit_logistic_by_symbol(inputs: DataFrame, lam: float = L2, keys=("symbol",))
     return inputs.groupBy(*keys).applyInPandas(_fit_group(lam, keys), schema)
 
 
+NUMBERS = pa.list_(pa.float64())
+MODEL_FIELDS = {"means": NUMBERS, "scales": NUMBERS, "coefficients": NUMBERS, "intercept": pa.float64(),
+                "n_train": pa.int64(), "n_up": pa.int64(), "n_down": pa.int64()}
+MODEL_TYPES = "means array<double>, scales array<double>, coefficients array<double>, intercept double, n_train long, n_up long, n_down long"
+
+
+def fit_rows(x: np.ndarray, label: np.ndarray, lam: float = L2, start: np.ndarray | None = None) -> dict:
+    """One model from inputs as they are (NaN where missing): standardised, with balanced classes.
+
+    Means, scales and weights are those of ``standardisation_stats`` and ``class_weights``.
+    """
+    known = ~np.isnan(x)
+    count = known.sum(axis=0)
+    low, high = np.where(known, x, np.inf).min(axis=0), np.where(known, x, -np.inf).max(axis=0)
+    # Equal values have no spread, however their mean is rounded.
+    means = np.where(low == high, low, np.where(known, x, 0.0).sum(axis=0) / np.maximum(count, 1))
+    centred = np.where(known, x - means, 0.0)
+    scales = np.sqrt((centred ** 2).sum(axis=0) / np.maximum(count - 1, 1))
+    scales[scales == 0] = 1.0
+    _, kind, rows = np.unique(label, return_inverse=True, return_counts=True)
+    intercept, beta = newton_fit(centred / scales, (label == 1).astype(float), len(label) / (len(rows) * rows[kind]), lam, start=start)
+    return {"means": [m if n else None for m, n in zip(means.tolist(), count)], "scales": scales.tolist(), "coefficients": beta.tolist(),
+            "intercept": intercept, "n_train": len(label), "n_up": int((label == 1).sum()), "n_down": int((label == -1).sum())}
+
+
 def train_models(features: DataFrame, train_end=TRAIN_END, lam: float = L2,
                  names: list[str] | None = None, label: str = "price_direction",
-                 keys=("symbol",)) -> DataFrame:
+                 keys=("symbol",), cutoffs: list[date] | None = None) -> DataFrame:
     """Model table: (keys..., features, means, scales, coefficients, intercept, n_train, n_up, n_down).
 
     ``label`` names the +/-1 target column; training rows with a NULL label are left out.
     ``keys`` names the model key (one model per symbol by default); with
-    ``train_end=None`` every given row is a training row.
+    ``train_end=None`` every given row is a training row. ``cutoffs`` asks for a model per key
+    and cut-off, in a column ``train_end``, from the rows up to each. A key's rows are
+    shuffled once, whatever the number of its models.
     """
     names = names or MODEL_FEATURES
     keys = list(keys)
-    train = (training_rows(features, train_end).filter(F.col(label).isNotNull())
-             .select(*keys, "date", label, *names))
-    stats = standardisation_stats(train, names, keys)
-    weights = class_weights(train, label, keys)
-    fits = fit_logistic_by_symbol(model_inputs(train, stats, weights, names, label, keys), lam, keys)
-    packed = stats.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_st"))
-    counts = weights.groupBy(*keys).agg(
-        F.sum(F.when(F.col(label) == 1, F.col("rows")).otherwise(0)).cast("long").alias("n_up"),
-        F.sum(F.when(F.col(label) == -1, F.col("rows")).otherwise(0)).cast("long").alias("n_down"))
-    out = fits.join(packed, keys).join(counts, keys)
-    return out.select(*keys, F.array(*[F.lit(n) for n in names]).alias("features"),
-                      F.col("_st.mean").alias("means"), F.col("_st.scale").alias("scales"),
-                      "coefficients", "intercept", "n_train", "n_up", "n_down")
+    train = training_rows(features, train_end).filter(F.col(label).isNotNull()).dropna(subset=keys)
+    ends = {} if cutoffs is None else {"train_end": pa.date32()}
+
+    def fit(rows: pa.Table) -> pa.Table:
+        x, y, days = np.column_stack([rows[f"x{i}"].to_numpy() for i in range(len(names))]), rows["y"].to_numpy(), rows["day"].to_numpy()
+        key = {f"k{i}": rows[f"k{i}"][0].as_py() for i in range(len(keys))}
+        found, start = [], None
+        for end in [None] if cutoffs is None else sorted(cutoffs):
+            known = slice(None) if end is None else days <= np.datetime64(end)
+            if len(y[known]):
+                model = fit_rows(x[known], y[known], lam, start)
+                # The next optimum is close to this one.
+                start = np.array([model["intercept"], *model["coefficients"]]) if any(model["coefficients"]) else None
+                found.append({**key, "train_end": end, **model})
+        return pa.Table.from_pylist(found, pa.schema([*(rows.schema.field(k) for k in key), *ends.items(), *MODEL_FIELDS.items()]))
+
+    inputs = train.select(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keys)), F.col("date").alias("day"), F.col(label).alias("y"),
+                          *(F.col(n).cast("double").alias(f"x{i}") for i, n in enumerate(names)))
+    columns = [f"k{i} {features.schema[k].dataType.simpleString()}" for i, k in enumerate(keys)] + ["train_end date"] * len(ends)
+    models = inputs.groupBy(*(f"k{i}" for i in range(len(keys)))).applyInArrow(fit, ", ".join([*columns, MODEL_TYPES]))
+    return models.select(*(F.col(f"k{i}").alias(k) for i, k in enumerate(keys)), *ends, F.array(*[F.lit(n) for n in names]).alias("features"),
+                         *MODEL_FIELDS)
 
 
 def fit_without_groups(train: DataFrame, groups: dict[str, list[str]], label: str, lam: float = L2) -> DataFrame:

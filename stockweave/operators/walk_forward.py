@@ -7,12 +7,9 @@ on or before that fold's ``train_end`` -- what a weekly retraining schedule
 would have produced at the time.
 
 Models are keyed by (train_end, symbol): folds sharing a cut-off share their
-models, and all (cut-off, symbol) fits run as one grouped pandas pass. Both
-joins are equi-joins on the day (``expand_days``), never a per-row comparison
-with every fold. The training rows of a cut-off are all rows up to it, so the
-training input is the feature table repeated once per later cut-off; that is
-the inherent cost of refitting and grows with the number of cut-offs, while
-each (cut-off, symbol) group stays bounded by the trading calendar.
+models. A symbol's rows go to one task once, which fits the model of every
+cut-off from the rows up to it. Fold windows are joined by an equi-join on the
+day (``expand_days``), never a per-row comparison with every fold.
 """
 
 from __future__ import annotations
@@ -29,17 +26,11 @@ FOLD_COLUMNS = ["fold_id", "train_end", "test_start", "test_end"]
 MODEL_KEYS = ["train_end", "symbol"]
 
 
-def training_sets(features: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Feature rows tagged with every cut-off ``train_end`` they precede or fall on."""
-    first = features.agg(F.min("date")).first()[0]
-    start = F.date_sub(F.lit(first).cast("date"), 1)
-    days = expand_days(cutoffs.select("train_end").distinct().withColumn("_from", start), "_from", "train_end", "date")
-    return join_small(features, days.select("train_end", "date"), "date", "inner")
-
-
 def refit_models(features: DataFrame, folds: DataFrame, lam: float = MD.L2) -> DataFrame:
     """Model table keyed by (train_end, symbol): one fit per cut-off and symbol."""
-    return MD.train_models(training_sets(features, folds), None, lam, keys=MODEL_KEYS)
+    # At most one cut-off per day.
+    cutoffs = [r.train_end for r in folds.select("train_end").distinct().dropna().collect()]
+    return MD.train_models(features, None, lam, cutoffs=cutoffs)
 
 
 def walk_forward_evaluate(features: DataFrame, folds: DataFrame, models: DataFrame,

@@ -13,8 +13,10 @@ from stockweave.operators import evaluation as E
 from stockweave.operators import model as MD
 from stockweave.operators.bars import union_symbols
 from stockweave.operators.drift import feature_drift
+from stockweave.operators.walk_forward import refit_models
 from stockweave.plans.market import load_features
 from stockweave.sinks.tables import append, append_absent
+from stockweave.sources import tables
 from stockweave.sources import sentiment_payloads as SP
 
 
@@ -114,3 +116,8 @@ def shuffles(df) -> int:
 def test_drift_compares_symbols_where_their_features_are(spark):
     features = load_features(spark, data_dir("sf0.01"))
     assert shuffles(feature_drift(features)) == shuffles(features) > 0
+
+
+def test_models_of_all_cutoffs_are_fitted_where_the_features_are(spark):
+    features = load_features(spark, data_dir("sf0.01"))
+    assert shuffles(refit_models(features, tables.eval_folds(spark, data_dir("sf0.01")))) == shuffles(features) > 0
