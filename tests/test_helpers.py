@@ -15,7 +15,7 @@ from stockweave.operators.bars import union_symbols
 from stockweave.operators.drift import feature_drift
 from stockweave.operators.walk_forward import refit_models
 from stockweave.plans.market import load_features
-from stockweave.sinks.tables import append, append_absent
+from stockweave.sinks.tables import append, append_absent, replace_partitions
 from stockweave.sources import tables
 from stockweave.sources import sentiment_payloads as SP
 
@@ -121,3 +121,11 @@ def test_drift_compares_symbols_where_their_features_are(spark):
 def test_models_of_all_cutoffs_are_fitted_where_the_features_are(spark):
     features = load_features(spark, data_dir("sf0.01"))
     assert shuffles(refit_models(features, tables.eval_folds(spark, data_dir("sf0.01")))) == shuffles(features) > 0
+
+
+def test_partitions_are_replaced_from_the_table_itself(spark, scratch):
+    spark.range(20).select("id", (F.col("id") % 4).alias("part")).write.partitionBy("part").parquet(scratch + "/table")
+    rows = spark.read.parquet(scratch + "/table").where("part < 2").repartition("part")
+    replace_partitions(rows.withColumn("id", F.col("id") + 100), scratch + "/table", ["part"], together=True)
+    found = {(r.id, r.part) for r in spark.read.parquet(scratch + "/table").collect()}
+    assert found == {(k + 100 * (k % 4 < 2), k % 4) for k in range(20)}
