@@ -84,10 +84,10 @@ def forecast_from_stored_models(spark: SparkSession, data_dir: str, models_dir:
 
 def next_day_rows(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
     """Feature rows with the symbol's next date and its direction as ``next_direction`` and ``actual``, where there is one."""
-    current = load_current_bars(spark, data_dir).checkpoint()
-    features = build_features(current, load_daily_sentiment(spark, data_dir)).select("symbol", "date", *names)
-    labels = next_rows(current).select("symbol", "date", "next_date", "next_direction", F.col("next_direction").alias("actual"))
-    return features.join(labels.where("next_direction is not null"), ["symbol", "date"]).checkpoint()
+    features = build_features(load_current_bars(spark, data_dir), load_daily_sentiment(spark, data_dir))
+    # There is a feature row for every bar, so the labels come from the windows that the features use.
+    return next_rows(features, names).where("next_direction is not null").select(
+        "symbol", "date", *names, "next_date", "next_direction", F.col("next_direction").alias("actual"))
 
 
 def labelled_by(rows: DataFrame, train_end: str) -> DataFrame:
@@ -104,7 +104,7 @@ INPUT_GROUPS = {
 
 def ablate_input_groups(spark: SparkSession, data_dir: str, train_end: str = MD.TRAIN_END, eval_end: str = MD.EVAL_END) -> DataFrame:
     """Next-day log loss per symbol with all inputs and without each group of them; a group helps where it rises without it."""
-    rows = next_day_rows(spark, data_dir, MODEL_FEATURES)
+    rows = next_day_rows(spark, data_dir, MODEL_FEATURES).checkpoint()
     models = MD.fit_without_groups(labelled_by(rows, train_end), INPUT_GROUPS, "next_direction").checkpoint()
     scored = SC.apply_models(E.in_window(rows, train_end, eval_end), models, extra=("left_out",))
     return E.classification_metrics(scored, keys=["symbol", "left_out"]).select(
@@ -124,7 +124,7 @@ def promote_better_models(spark: SparkSession, data_dir: str, models_dir: str, t
 
     A symbol without a stored model gets its new one; all other stored models stay as they are.
     """
-    rows = next_day_rows(spark, data_dir, MODEL_FEATURES)
+    rows = next_day_rows(spark, data_dir, MODEL_FEATURES).checkpoint()
     test = E.in_window(rows, train_end, test_end)
     stored = MD.load_models(spark, models_dir).checkpoint()
     new = MD.train_models(labelled_by(rows, train_end), None, label="next_direction")
@@ -157,7 +157,7 @@ def train_pooled_model(spark: SparkSession, data_dir: str, train_end: str = MD.T
     Training rows end with their next row at ``train_end``, so no label looks beyond it. The
     log losses are taken over the rows after it, up to ``eval_end``.
     """
-    rows = next_day_rows(spark, data_dir, POOLED_INPUTS)
+    rows = next_day_rows(spark, data_dir, POOLED_INPUTS).checkpoint()
     train = labelled_by(rows, train_end)
     test = E.in_window(rows, train_end, eval_end).withColumn("pool", F.lit(0))
     pooled = replace_table(PL.train_pooled_model(train, POOLED_INPUTS, "next_direction"), target or work_dir(spark, "pooled_model"))

@@ -15,6 +15,8 @@ from stockweave.operators.bars import union_symbols
 from stockweave.operators.drift import feature_drift
 from stockweave.operators.walk_forward import refit_models
 from stockweave.plans.market import load_features
+from stockweave.plans.models import next_day_rows
+from stockweave.schemas import MODEL_FEATURES
 from stockweave.sinks.tables import append, append_absent, replace_partitions
 from stockweave.sources import tables
 from stockweave.sources import sentiment_payloads as SP
@@ -123,6 +125,11 @@ def test_models_of_all_cutoffs_are_fitted_where_the_features_are(spark):
     assert shuffles(refit_models(features, tables.eval_folds(spark, data_dir("sf0.01")))) == shuffles(features) > 0
 
 
+def test_next_day_models_are_fitted_where_the_features_are(spark):
+    rows = next_day_rows(spark, data_dir("sf0.01"), MODEL_FEATURES)
+    assert shuffles(MD.train_models(rows, None, label="next_direction")) == shuffles(load_features(spark, data_dir("sf0.01"))) > 0
+
+
 def test_partitions_are_replaced_from_the_table_itself(spark, scratch):
     spark.range(20).select("id", (F.col("id") % 4).alias("part")).write.partitionBy("part").parquet(scratch + "/table")
     rows = spark.read.parquet(scratch + "/table").where("part < 2").repartition("part")
