@@ -278,17 +278,41 @@ def fit_without_groups(train: DataFrame, groups: dict[str, list[str]], label: st
                                               F.col("st.scale").alias("scales"), "coefficients", "intercept")
 
 
+#: Folders of a model table. Listing and replacing one folder per symbol takes longer than the models themselves.
+MODEL_PARTS = 16
+
+
 def save_models(models: DataFrame, path: str) -> DataFrame:
-    """Store the model table partitioned by symbol, replacing only the symbols given."""
-    from stockweave.sinks.tables import read_back, replace_partitions
-    replace_partitions(models, path, ["symbol"])
-    return read_back(models.sparkSession, path, models.schema)
+    """Store the model table, replacing only the models of the symbols given; returns the whole table.
+
+    Models lie in a fixed number of parts by symbol, and only the parts of these symbols are written
+    again. A table that has a folder per symbol keeps them.
+    """
+    from stockweave.session import ensure_checkpoint_dir
+    from stockweave.sinks.tables import read_back, replace_partitions, table_exists
+    spark, schema = models.sparkSession, models.schema
+    stored = _read_models(spark, path) if table_exists(spark, path) else None
+    if stored is not None and "part" not in stored.columns:
+        replace_partitions(models, path, ["symbol"])
+        return read_back(spark, path, schema)
+    models = models.withColumn("part", F.pmod(F.crc32(F.col("symbol").cast("binary")), F.lit(MODEL_PARTS)).cast("int"))
+    if stored is not None:
+        ensure_checkpoint_dir(spark)
+        models = models.checkpoint()
+        others = stored.join(models.select("part").distinct(), "part", "left_semi").join(models.select("symbol"), "symbol", "left_anti")
+        models = models.unionByName(others, allowMissingColumns=True)
+    replace_partitions(models, path, ["part"], sort_within=["symbol"])
+    return read_back(spark, path, schema)
 
 
 def load_models(spark, path: str, symbols: list[str] | None = None) -> DataFrame:
-    """Stored models, optionally only some symbols (partition-pruned)."""
-    from stockweave.sinks.tables import read_partitioned
-    models = read_partitioned(spark, path, {"symbol": "string"})
+    """Stored models, optionally only some symbols (other parts of the sorted files are skipped)."""
+    models = _read_models(spark, path).drop("part")
     if symbols is not None:
         models = models.filter(F.col("symbol").isin(list(symbols)))
     return models
+
+
+def _read_models(spark, path: str) -> DataFrame:
+    from stockweave.sinks.tables import read_partitioned
+    return read_partitioned(spark, path, {"symbol": "string", "part": "int"})

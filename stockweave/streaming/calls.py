@@ -9,14 +9,15 @@ after a stop changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockweave import schemas
 from stockweave.functions.columns import finite_number, strip_exchange
 from stockweave.operators.calls import summarised_calls
-from stockweave.operators.features import build_features
+from stockweave.operators.features import LOOK_BACK, build_features, by_date
 from stockweave.operators.features import latest_rows as last_days
+from stockweave.operators.joins import join_small
 from stockweave.operators.scoring import apply_models
 from stockweave.session import make_folder
 from stockweave.sinks.tables import append, read_partitioned, replace_table, table_exists
@@ -25,6 +26,7 @@ from stockweave.streaming.merge import add_rows, latest_rows, run_available
 
 SENTIMENT = "symbol string, date date, sentiment_score double, news_count bigint, rows bigint, year int"
 SCORES = "symbol string, inputs bigint, scored array<struct<date:date,prob_up:double,predicted_price_direction:bigint>>"
+SCORED_ROWS = 7
 
 
 def stream_daily_sentiment(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
@@ -41,12 +43,21 @@ def stream_daily_sentiment(spark: SparkSession, source: str, out_dir: str, max_f
     run_available(daily, store, f"{out_dir}/_checkpoints/daily")
 
 
-def scores_of(bars: DataFrame, sentiment: DataFrame, models: DataFrame) -> DataFrame:
-    """Per symbol, its latest seven scored rows and the number of input rows behind them."""
-    scored = apply_models(last_days(build_features(bars, sentiment), 7), models)
-    latest = scored.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", "prob_up", "predicted_price_direction"))).alias("scored"))
-    counts = bars.select("symbol", F.col("versions").alias("n")).union(sentiment.select("symbol", "rows"))
-    return latest.join(counts.groupBy("symbol").agg(F.sum("n").alias("inputs")), "symbol").select("symbol", "inputs", "scored")
+def recent_days(days: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """The bar dates that a symbol's latest scores rest on, each with the sentiment that holds on it."""
+    carried = F.last("sentiment_score", ignorenulls=True).over(by_date().rowsBetween(Window.unboundedPreceding, 0))
+    known = days.join(sentiment, ["symbol", "date"], "left").select("symbol", "date", carried.alias("sentiment_score"), "news_count")
+    return last_days(known, SCORED_ROWS + LOOK_BACK)
+
+
+def scores_of(bars: DataFrame, recent: DataFrame, models: DataFrame) -> DataFrame:
+    """Per symbol, its latest scored rows. Of ``bars``, which may hold several updates of a bar, only recent ones count."""
+    start = recent.groupBy("symbol").agg(F.min("date").alias("start"))
+    # Bars without a date come first in a symbol's order, so they never displace a later one.
+    used = join_small(bars, start, "symbol", "inner").where(F.coalesce(F.col("date") >= F.col("start"), F.lit(True))).drop("start")
+    features = build_features(latest_rows(used, ["symbol", "date"], ["versions"]), recent)
+    scored = apply_models(last_days(features, SCORED_ROWS), models)
+    return scored.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", "prob_up", "predicted_price_direction"))).alias("scored"))
 
 
 def stream_weekly_calls(spark: SparkSession, bar_source: str, news_source: str, models: DataFrame, watchlist: DataFrame,
@@ -66,8 +77,13 @@ def stream_weekly_calls(spark: SparkSession, bar_source: str, news_source: str,
         bars = read_partitioned(spark, f"{out_dir}/bars/table", BY_YEAR).join(touched, "symbol", "left_semi")
         news = (read_partitioned(spark, f"{out_dir}/sentiment/table", BY_YEAR) if table_exists(spark, f"{out_dir}/sentiment/table")
                 else spark.createDataFrame([], SENTIMENT)).join(touched, "symbol", "left_semi")
-        key = ["symbol", "date"]
-        append(scores_of(latest_rows(bars, key, ["versions"]), latest_rows(news, key, ["rows"]), models), scores)
+        # Only dates, counts and sentiment are followed through the whole history.
+        days = bars.groupBy("symbol", "date").agg(F.max("versions").alias("rows"))
+        sentiment = latest_rows(news, ["symbol", "date"], ["rows"])
+        recent = recent_days(days, sentiment).persist()
+        counts = days.select("symbol", "rows").union(sentiment.select("symbol", "rows")).groupBy("symbol").agg(F.sum("rows").alias("inputs"))
+        append(scores_of(bars, recent, models).join(counts, "symbol").select("symbol", "inputs", "scored"), scores)
+        recent.unpersist()
         touched.unpersist()
 
     # Either table may not exist yet, but a stream needs its folder.

@@ -1,5 +1,7 @@
 """Backtests, drift and lead-lag against reference SQL; stored and pooled models against plain fits."""
 
+import os
+
 import numpy as np
 import pytest
 from oracle import assert_same, run_sql
@@ -112,3 +114,22 @@ def test_vendor_indicators_are_replicated(spark):
     assert 0 < off.mean() < 0.3, off.mean()
     first_off = found[off].groupby("symbol").size()
     assert set(found["symbol"]) - set(first_off.index), "a history without revisions agrees throughout"
+
+
+def test_a_model_table_has_few_folders_and_replaces_only_given_symbols(spark, scratch):
+    models = spark.range(100).select(F.format_string("S%03d", "id").alias("symbol"), F.col("id").cast("double").alias("intercept"))
+    MD.save_models(models, f"{scratch}/models")
+    newer = models.where("intercept < 5").withColumn("intercept", F.col("intercept") - 1000)
+    saved = MD.save_models(newer.union(spark.createDataFrame([("000001", 7.0)], newer.schema)), f"{scratch}/models")
+    expected = {f"S{i:03d}": float(i - 1000 if i < 5 else i) for i in range(100)} | {"000001": 7.0}
+    for found in (saved, MD.load_models(spark, f"{scratch}/models")):
+        assert found.columns == ["symbol", "intercept"]
+        assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+    assert len([f for f in os.listdir(f"{scratch}/models") if "=" in f]) <= MD.MODEL_PARTS
+
+
+def test_a_model_table_with_a_folder_per_symbol_stays_in_use(spark, scratch):
+    models = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "symbol string, intercept double")
+    models.write.partitionBy("symbol").parquet(f"{scratch}/models")
+    MD.save_models(models.where("symbol = 'B'").withColumn("intercept", F.lit(3.0)), f"{scratch}/models")
+    assert {r.symbol: r.intercept for r in MD.load_models(spark, f"{scratch}/models").collect()} == {"A": 1.0, "B": 3.0}

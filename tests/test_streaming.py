@@ -19,7 +19,7 @@ from stockweave.operators.model import load_models
 from stockweave.plans import models as P
 from stockweave.sources import tables
 from stockweave.streaming.alerts import stream_signal_alerts
-from stockweave.streaming.calls import stream_weekly_calls
+from stockweave.streaming.calls import recent_days, stream_weekly_calls
 
 
 def land(spark, src_path, schema, landing, n_files, seed):
@@ -174,3 +174,14 @@ def test_calls_follow_both_streams_in_any_order(spark, scratch):
     expected = P.forecast_from_stored_models(spark, d, f"{scratch}/models").toPandas()
     assert_same(spark.createDataFrame(last[last["symbol"] != "NEW"]).replace(float("nan"), None), expected, key=["symbol"])
     assert last.set_index("symbol").loc["NEW", ["scored_rows", "predicted_weekly_direction"]].tolist() == [0, -1]
+
+
+def test_old_sentiment_reaches_the_days_that_scores_rest_on(spark):
+    day = datetime.date(2026, 1, 1)
+    days = spark.range(60).select(F.lit("A").alias("symbol"), F.date_add(F.lit(day), F.col("id").cast("int")).alias("date"))
+    sentiment = spark.createDataFrame([("A", day + datetime.timedelta(n), score, 2) for n, score in ((3, 0.5), (40, None), (58, -0.25), (70, 0.9))],
+                                      "symbol string, date date, sentiment_score double, news_count long")
+    found = sorted((r.date - day).days for r in recent_days(days, sentiment).collect())
+    assert found == list(range(24, 60))
+    scores = {(r.date - day).days: (r.sentiment_score, r.news_count) for r in recent_days(days, sentiment).collect()}
+    assert [scores[n] for n in (24, 40, 57, 58, 59)] == [(0.5, None), (0.5, 2), (0.5, None), (-0.25, 2), (-0.25, None)]
